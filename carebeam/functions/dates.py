@@ -92,8 +92,9 @@ def normalize_date_text(c: Column) -> Column:
     return F.regexp_replace(s, r"^ | $", "")
 
 
-def _int_token(t: Column, pattern: str) -> Column:
-    return F.when(t.rlike(pattern), t.try_cast("int"))
+def _digits(t: Column, shortest: int, longest: int) -> Column:
+    """The token as a number when it is all digits of an allowed length, else null."""
+    return F.when(F.length(t).between(shortest, longest), t.try_cast("int"))
 
 
 def _tokens_template() -> str:
@@ -134,22 +135,24 @@ def with_parsed_dates(
         )
         g = F.col(f"{p}g")
         t = [g.getItem(i) for i in range(7)]
+        # The grammar already fixed each token's shape (letters or digits;
+        # hour 1-2 digits; minutes and seconds 2 digits), so a length check
+        # and a cast tell numbers, years and month names apart.
         out = out.withColumns(
             {
                 f"{p}name1": F.try_element_at(months, t[0]),
                 f"{p}name2": F.try_element_at(months, t[1]),
-                f"{p}n1": _int_token(t[0], r"^\d{1,2}$"),
-                f"{p}n2": _int_token(t[1], r"^\d{1,2}$"),
-                f"{p}n3": _int_token(t[2], r"^\d{1,2}$"),
-                f"{p}yh": _int_token(t[0], r"^\d{4}$"),
-                f"{p}yt": _int_token(t[2], r"^\d{4}$"),
-                f"{p}hh": F.when(t[3] == "", F.lit(-1)).otherwise(_int_token(t[3], r"^\d{1,2}$")),
-                f"{p}mm": F.when(t[4] == "", F.lit(0)).otherwise(_int_token(t[4], r"^\d{2}$")),
-                f"{p}ss": F.when(t[5] == "", F.lit(0)).otherwise(_int_token(t[5], r"^\d{2}$")),
+                f"{p}n1": _digits(t[0], 1, 2),
+                f"{p}n2": _digits(t[1], 1, 2),
+                f"{p}n3": _digits(t[2], 1, 2),
+                f"{p}yh": _digits(t[0], 4, 4),
+                f"{p}yt": _digits(t[2], 4, 4),
+                f"{p}hh": F.when(t[3] == "", F.lit(-1)).otherwise(t[3].try_cast("int")),
+                f"{p}mm": F.when(t[4] == "", F.lit(0)).otherwise(t[4].try_cast("int")),
+                f"{p}ss": F.when(t[5] == "", F.lit(0)).otherwise(t[5].try_cast("int")),
                 f"{p}ap": t[6],
             }
         )
-
         def c(name: str, prefix: str = p) -> Column:
             return F.col(f"{prefix}{name}")
 

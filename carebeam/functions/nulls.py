@@ -34,21 +34,28 @@ NULL_TOKENS = (
     "null",
 )
 
-# Java regex character class body for white space: every Unicode White_Space
-# code point, plus the four ASCII information separators that Python's
-# str.strip also removes.
-WHITE_SPACE = r"\s\p{IsWhite_Space}\x{1C}-\x{1F}"
+# Characters removed from both ends of a value: every Unicode White_Space
+# code point (U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000) and the four ASCII information
+# separators U+001C-U+001F, which Python's str.strip removes as well.
+WHITE_SPACE_CHARS = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+    "\u001c\u001d\u001e\u001f"
+)
 
-_OUTER_WHITE_SPACE = rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+# The same set as a Java regex character class body, for patterns.
+WHITE_SPACE = r"\s\p{IsWhite_Space}\x{1C}-\x{1F}"
 
 
 def strip_white_space(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode included.
 
-    Spark's ``trim`` removes the space character only, so tabs, carriage
-    returns and no-break spaces need a pattern.
+    ``trim`` with an explicit character set runs without a regex; plain
+    ``trim`` would remove the space character only.
     """
-    return F.regexp_replace(c, _OUTER_WHITE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_null_token(c: Column) -> Column:

@@ -55,11 +55,12 @@ def dense_number(df: DataFrame, order: Sequence[str | Column], id_col: str) -> D
 def first_seen_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], id_col: str) -> DataFrame:
     """One row per distinct ``keys`` (null equal to null), numbered 1, 2, ... by its earliest ``order``.
 
-    Partial aggregation reduces the input to one row per key group per task
-    before anything moves; the numbering then runs over the distinct groups
-    through ``dense_number``.
+    For dimensions with a bounded number of distinct keys (doctors, sites):
+    partial aggregation reduces the input to one row per key group per task
+    before anything moves, and only those groups — never the input rows —
+    meet in the single task that numbers them. The numbering is a pure
+    function of the data, so recomputing it gives the same ids.
     """
     first = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("__first"))
-    ordered = first.select(*keys, *[F.col(f"__first.{c}").alias(f"__first_{c}") for c in order])
-    numbered = dense_number(ordered, [f"__first_{c}" for c in order] + list(keys), id_col)
-    return numbered.select(id_col, *keys)
+    w = Window.orderBy(*[F.col(f"__first.{c}").asc_nulls_first() for c in order], *[F.col(k).asc_nulls_first() for k in keys])
+    return first.select(F.row_number().over(w).cast("long").alias(id_col), *keys)

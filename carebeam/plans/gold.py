@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from carebeam.functions.keys import patient_key
 from carebeam.operators.dedup import keep_first
 from carebeam.operators.numbering import dense_number, first_seen_number
-from carebeam.operators.store import write_layer
+from carebeam.operators.store import materialize, write_layer
 from carebeam.plans.silver import read_silver, silver_from_feed
 from carebeam.schemas import SOURCE_ORDER
 from carebeam.session import lake_dir
@@ -151,12 +151,15 @@ class Gold:
         return gold_facts(self.numbered)
 
 
-def build_gold(silver: DataFrame, numbered: bool = True) -> Gold:
+def build_gold(silver: DataFrame, numbered: bool = True, stored: bool = False) -> Gold:
     """Dimensions and keyed facts; with ``numbered`` the facts also get appointment ids.
 
-    The doctor numbering is read from the positions ``dense_number`` stored
-    once, so the facts and every report see the same ids.
+    Numbering facts reads silver several times (to sample the ordering key,
+    then to place rows), so silver is first stored once under the checkpoint
+    folder unless it already comes from storage (``stored``).
     """
+    if numbered and not stored:
+        silver = materialize(silver, "silver")
     doctors = dim_doctors(silver)
     keyed = attach_keys(silver, doctors)
     gold = Gold(silver=silver, patients=dim_patients(silver), doctors=doctors, keyed=keyed)
@@ -171,7 +174,7 @@ def gold_path(root: str, table: str) -> str:
 
 def store_gold(silver: DataFrame, root: str) -> dict[str, DataFrame]:
     """Write gold patients, doctors, appointments and the summary; return them read back."""
-    gold = build_gold(silver)
+    gold = build_gold(silver, stored=True)
     doctors = write_layer(gold.doctors, gold_path(root, "doctors"))
     patients = write_layer(gold.patients, gold_path(root, "patients"))
     facts = write_layer(gold.facts, gold_path(root, "appointments"))
