@@ -25,6 +25,7 @@ from carebeam.operators.dedup import keep_first
 from carebeam.operators.numbering import dense_number, first_seen_number
 from carebeam.operators.store import materialize, write_layer
 from carebeam.plans.silver import read_silver, silver_from_feed
+from carebeam.plans.sql_text import with_silver
 from carebeam.schemas import SOURCE_ORDER
 from carebeam.session import lake_dir
 
@@ -257,3 +258,52 @@ def doctor_attribute_conflicts_job(spark: SparkSession, folder: str) -> DataFram
         F.count(F.lit(1)).alias("visits"),
     )
     return per.where((F.col("specialties") > 1) | (F.col("locations") > 1))
+
+
+# DuckDB statements stating what the jobs above return, for checking them.
+
+DIM_PATIENTS_SQL = with_silver(
+    """SELECT md5(coalesce(patient_name, 'nan') || '_' || coalesce(strftime(date_of_birth, '%Y-%m-%d %H:%M:%S'), 'NaT')) AS patient_id,
+  patient_name, date_of_birth, gender
+FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver)"""
+)
+
+PATIENT_KEY_DIGEST_SQL = with_silver(
+    """SELECT patient_name, date_of_birth,
+  md5(coalesce(patient_name, 'nan') || '_' || coalesce(strftime(date_of_birth, '%Y-%m-%d %H:%M:%S'), 'NaT')) AS patient_id
+FROM (SELECT DISTINCT patient_name, date_of_birth FROM silver)"""
+)
+
+DIM_DOCTORS_SQL = with_silver("SELECT doctor_id, doctor_name, specialty FROM doctors")
+
+FACT_APPOINTMENTS_SQL = with_silver(
+    """SELECT batch_file, line_no, patient_id, doctor_id, appointment_datetime, location, reason, notes, follow_up FROM facts"""
+)
+
+APPOINTMENT_NUMBERING_SQL = with_silver(
+    """SELECT batch_file, line_no, row_number() OVER (ORDER BY doctor_id, received_at, batch_file, line_no) AS appointment_id
+FROM facts"""
+)
+
+PATIENT_KEY_CONFLICTS_SQL = with_silver(
+    """SELECT p.patient_id, p.patient_name, p.date_of_birth, p.variants, coalesce(v.visits, 0) AS visits
+FROM (SELECT patient_id, any_value(patient_name) AS patient_name, any_value(date_of_birth) AS date_of_birth, count(*) AS variants
+      FROM (SELECT DISTINCT patient_id, patient_name, date_of_birth, gender FROM facts) GROUP BY patient_id HAVING count(*) > 1) p
+LEFT JOIN (SELECT patient_id, count(*) AS visits FROM facts GROUP BY patient_id) v ON p.patient_id = v.patient_id"""
+)
+
+DOCTOR_ATTRIBUTE_CONFLICTS_SQL = with_silver(
+    """SELECT doctor_name, count(DISTINCT {'s': specialty}) AS specialties, count(DISTINCT {'l': location}) AS locations,
+  count(*) AS visits
+FROM silver WHERE doctor_name IS NOT NULL GROUP BY doctor_name
+HAVING count(DISTINCT {'s': specialty}) > 1 OR count(DISTINCT {'l': location}) > 1"""
+)
+
+SUMMARY_STATS_SQL = with_silver(
+    """SELECT (SELECT count(*) FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver)) AS total_patients,
+  (SELECT count(*) FROM doctors) AS total_doctors,
+  (SELECT count(*) FROM facts) AS total_appointments,
+  (SELECT list(specialty ORDER BY first_id) FROM (SELECT specialty, min(doctor_id) AS first_id FROM doctors GROUP BY specialty)) AS specialties,
+  (SELECT strftime(min(appointment_datetime), '%Y-%m-%d') || ' to ' || strftime(max(appointment_datetime), '%Y-%m-%d') FROM facts) AS date_range,
+  (SELECT CAST(count(*) FILTER (WHERE follow_up) AS VARCHAR) || '/' || CAST(count(*) AS VARCHAR) FROM facts) AS follow_up_ratio"""
+)

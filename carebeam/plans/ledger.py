@@ -14,6 +14,7 @@ from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import null_if_token
 from carebeam.plans.bronze import to_bronze
 from carebeam.plans.gold import attach_keys, dim_doctors
+from carebeam.plans import sql_text
 from carebeam.plans.silver import clean_records, drop_repeated_visits, unparsed_dates
 from carebeam.schemas import FEED_SCHEMA
 from carebeam.sources.tables import read_feed
@@ -124,3 +125,35 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.array(*[F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value")) for name, value in metrics])
     )
     return row.select(stacked.alias("m")).select("m.*")
+
+
+# DuckDB statements stating what the reports above return, for checking them.
+
+FEED_FILE_MANIFEST_SQL = """
+SELECT batch_file, max(received_at) AS received_at, count(*) AS distinct_lines, sum(n) AS delivered_rows,
+  CAST(CASE WHEN max(n) = min(n) THEN sum(n) // count(*) ELSE max(n) END AS BIGINT) AS copies,
+  min(line_no) AS first_line, max(line_no) AS last_line
+FROM (SELECT batch_file, line_no, max(received_at) AS received_at, count(*) AS n FROM appointment_feed GROUP BY 1, 2)
+GROUP BY batch_file
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT batch_file, max(n) AS copies, count(*) AS distinct_lines, sum(n) - count(*) AS extra_rows
+FROM (SELECT batch_file, line_no, count(*) AS n FROM appointment_feed GROUP BY 1, 2)
+GROUP BY batch_file HAVING max(n) > 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {sql_text.BRONZE_CTE},
+one AS (SELECT DISTINCT ON (batch_file, line_no) * FROM bronze),
+parsed AS (
+  SELECT batch_file, received_at,
+    {sql_text.parsed_date(sql_text.date_groups(sql_text.normalized_date("appointment_datetime")))} AS appt_at
+  FROM one
+)
+SELECT batch_file, count(*) AS dated_rows,
+  count_if(epoch_us(received_at) - epoch_us(appt_at) > CAST(720 AS BIGINT) * 3600 * 1000000) AS late_rows,
+  count_if(epoch_us(received_at) - epoch_us(appt_at) < 0) AS future_rows,
+  CAST(floor(max(epoch_us(received_at) - epoch_us(appt_at)) / (86400 * 1000000.0)) AS BIGINT) AS max_lag_days
+FROM parsed WHERE appt_at IS NOT NULL GROUP BY batch_file
+"""

@@ -17,6 +17,7 @@ from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.shares import count_share
 from carebeam.plans.gold import build_gold
 from carebeam.plans.silver import silver_from_feed
+from carebeam.plans.sql_text import rate, with_silver
 from carebeam.plans.warehouse import cut_text, report_facts
 from carebeam.schemas import text_limits
 
@@ -144,3 +145,66 @@ def gender_share(spark: SparkSession, folder: str) -> DataFrame:
     """Patient rows per gender and their share of all patient rows."""
     patients = build_gold(silver_from_feed(spark, folder), numbered=False).patients
     return count_share(patients, "gender", "patient_count")
+
+
+# DuckDB statements stating what the reports above return, for checking them.
+
+FOLLOW_UP_BY_SPECIALTY_SQL = with_silver(
+    f"""SELECT specialty, total_appointments, follow_ups, follow_up_percentage,
+  CAST(row_number() OVER (ORDER BY follow_up_percentage DESC NULLS LAST, specialty ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (
+  SELECT specialty, count(*) AS total_appointments,
+         CAST(sum(CAST(follow_up AS INTEGER)) AS BIGINT) AS follow_ups,
+         {rate('count(*) FILTER (WHERE follow_up)', 'count(follow_up)')} AS follow_up_percentage
+  FROM report GROUP BY specialty)"""
+)
+
+PATIENT_VISIT_FREQUENCY_SQL = with_silver("SELECT patient_name, count(*) AS visit_count FROM report GROUP BY patient_name")
+
+TOP_PATIENTS_BY_VISITS_SQL = with_silver(
+    """SELECT CAST(row_number() OVER (ORDER BY visit_count DESC, patient_name ASC NULLS FIRST) AS INTEGER) AS rank,
+  patient_name, visit_count
+FROM (SELECT patient_name, count(*) AS visit_count FROM report GROUP BY patient_name)
+ORDER BY visit_count DESC, patient_name ASC NULLS FIRST LIMIT 10"""
+)
+
+MONTHLY_APPOINTMENTS_SQL = with_silver(
+    "SELECT strftime(appointment_datetime, '%Y-%m') AS month, count(*) AS appointment_count FROM report GROUP BY 1"
+)
+
+APPOINTMENTS_BY_DOCTOR_SQL = with_silver(
+    "SELECT doctor_name, specialty, count(*) AS appointment_count FROM report GROUP BY doctor_name, specialty"
+)
+
+SPECIALTY_DISTRIBUTION_SQL = with_silver(
+    "SELECT substr(specialty, 1, 50) AS specialty, count(*) AS doctor_count FROM doctors GROUP BY 1"
+)
+
+KPI_TOTALS_SQL = with_silver(
+    """SELECT (SELECT count(*) FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver)) AS total_patients,
+  (SELECT count(*) FROM doctors) AS total_doctors,
+  (SELECT count(*) FROM silver) AS total_appointments,
+  (SELECT count(*) FROM silver WHERE patient_name IS NULL) AS rejected_records"""
+)
+
+DOCTOR_OPTIONS_SQL = with_silver(
+    """SELECT doctor_name, first_doctor_id, CAST(row_number() OVER (ORDER BY first_doctor_id) AS INTEGER) AS position
+FROM (SELECT doctor_name, min(doctor_id) AS first_doctor_id FROM doctors WHERE doctor_name IS NOT NULL GROUP BY doctor_name)"""
+)
+
+DATE_BOUNDS_SQL = with_silver(
+    """SELECT min(appointment_datetime) AS first_appointment, max(appointment_datetime) AS last_appointment,
+  CAST(min(appointment_datetime) AS DATE) AS first_date, CAST(max(appointment_datetime) AS DATE) AS last_date
+FROM silver"""
+)
+
+SPECIALTY_SHARE_SQL = with_silver(
+    """SELECT specialty, count(*) AS doctor_count, count(*) / (SELECT count(*) FROM doctors) AS share
+FROM doctors GROUP BY specialty"""
+)
+
+GENDER_SHARE_SQL = with_silver(
+    """SELECT gender, count(*) AS patient_count,
+  count(*) / (SELECT count(*) FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver)) AS share
+FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver) GROUP BY gender"""
+)

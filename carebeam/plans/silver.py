@@ -18,6 +18,8 @@ from carebeam.functions.nulls import clean_text, is_null_token, strip_white_spac
 from carebeam.operators.dedup import dropped_rows, keep_first
 from carebeam.operators.profile import value_counts
 from carebeam.operators.store import read_layer, write_layer
+from carebeam.plans import sql_text
+from carebeam.plans.sql_text import with_silver
 from carebeam.plans.bronze import normalize_null_tokens, store_bronze, to_bronze
 from carebeam.schemas import SILVER_SCHEMA, SILVER_TEXT_SOURCES, SOURCE_ORDER, VISIT_KEY
 from carebeam.session import lake_dir
@@ -193,3 +195,68 @@ def layer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     path = silver_csv_path(root)
     write_csv(silver, path)
     return read_csv_text(spark, path, silver.columns)
+
+
+# DuckDB statements stating what the jobs above return, for checking them.
+
+SILVER_CLEAN_SQL = with_silver(
+    "SELECT batch_file, line_no, received_at, patient_name, date_of_birth, gender, appointment_datetime,"
+    " doctor_name, specialty, location, reason, notes, follow_up FROM silver"
+)
+
+STANDARDIZE_GENDER_SQL = f"""
+SELECT patient_gender AS raw_value, {sql_text.gender('patient_gender')} AS gender, count(*) AS occurrences
+FROM appointment_feed GROUP BY patient_gender
+"""
+
+STANDARDIZE_FOLLOW_UP_SQL = f"""
+SELECT follow_up AS raw_value, {sql_text.follow_up('follow_up')} AS follow_up, count(*) AS occurrences
+FROM appointment_feed GROUP BY follow_up
+"""
+
+TRIM_TEXT_FIELDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{field}' AS column_name, {field} AS raw_value, {sql_text.clean_text(field)} AS cleaned_value, count(*) AS occurrences
+FROM appointment_feed WHERE {field} IS NOT NULL GROUP BY {field}
+HAVING {sql_text.clean_text(field)} IS DISTINCT FROM {field}"""
+    for field in SILVER_TEXT_SOURCES.values()
+)
+
+PARSE_MIXED_DATES_SQL = f"""
+WITH {sql_text.BRONZE_CTE},
+vals AS (
+  SELECT DISTINCT 'patient_dob' AS column_name, patient_dob AS raw_value FROM bronze WHERE patient_dob IS NOT NULL
+  UNION
+  SELECT DISTINCT 'appointment_datetime', appointment_datetime FROM bronze WHERE appointment_datetime IS NOT NULL
+)
+SELECT column_name, raw_value, {sql_text.parsed_date(sql_text.date_groups(sql_text.normalized_date('raw_value')))} AS parsed
+FROM vals
+"""
+
+UNPARSED_DATES_SQL = f"""
+WITH vals AS (
+  SELECT 'patient_dob' AS column_name, patient_dob AS raw_value FROM appointment_feed
+  UNION ALL
+  SELECT 'appointment_datetime', appointment_datetime FROM appointment_feed
+)
+SELECT column_name, raw_value, count(*) AS occurrences
+FROM vals
+WHERE raw_value IS NOT NULL
+  AND trim(raw_value, {sql_text.WS}) NOT IN {sql_text.TOKENS}
+  AND lower(trim(raw_value, {sql_text.WS})) <> 'unknown'
+  AND {sql_text.parsed_date(sql_text.date_groups(sql_text.normalized_date('raw_value')))} IS NULL
+GROUP BY column_name, raw_value
+"""
+
+REJECTED_QUARANTINE_SQL = with_silver(
+    "SELECT batch_file, line_no, received_at, patient_name, date_of_birth, gender, appointment_datetime,"
+    " doctor_name, specialty, location, reason, notes, follow_up FROM silver WHERE patient_name IS NULL"
+)
+
+DEDUP_VISITS_SQL = with_silver(
+    """SELECT DISTINCT c.batch_file, c.line_no, s.batch_file AS kept_batch_file, s.line_no AS kept_line_no
+FROM cleaned c JOIN silver s
+  ON c.patient_name IS NOT DISTINCT FROM s.patient_name
+ AND c.date_of_birth IS NOT DISTINCT FROM s.date_of_birth
+ AND c.appointment_datetime IS NOT DISTINCT FROM s.appointment_datetime
+WHERE NOT (c.batch_file = s.batch_file AND c.line_no = s.line_no)"""
+)

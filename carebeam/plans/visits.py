@@ -14,6 +14,7 @@ from carebeam.functions.calendar import age_in_full_years, month_label
 from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.shares import top_per_group
 from carebeam.plans.reports import facts_for_reports
+from carebeam.plans.sql_text import rate, with_silver
 
 SECONDS_PER_DAY = 86400.0
 RETURN_WINDOW_SECONDS = 30 * 86400
@@ -188,3 +189,85 @@ def age_band_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
     return facts.groupBy("specialty", age_band(F.col("age_at_visit")).alias("age_band")).agg(
         F.count(F.lit(1)).alias("appointments")
     )
+
+
+# DuckDB statements stating what the analyses above return, for checking them.
+
+_DATED = "(SELECT *, strftime(appointment_datetime, '%Y-%m') AS month FROM report WHERE appointment_datetime IS NOT NULL)"
+
+DOCTOR_MONTHLY_FOLLOW_UP_SQL = with_silver(
+    f"""SELECT doctor_id, month, count(*) AS appointments, count(*) FILTER (WHERE follow_up) AS follow_ups,
+  {rate('count(*) FILTER (WHERE follow_up)', 'count(follow_up)')} AS follow_up_percentage
+FROM {_DATED} GROUP BY doctor_id, month"""
+)
+
+SPECIALTY_MONTHLY_TREND_SQL = with_silver(
+    f"""SELECT specialty, month, count(*) AS appointments, count(DISTINCT patient_id) AS distinct_patients,
+  {rate('count(*) FILTER (WHERE follow_up)', 'count(follow_up)')} AS follow_up_percentage
+FROM {_DATED} GROUP BY specialty, month"""
+)
+
+NEW_VS_RETURNING_PATIENTS_SQL = with_silver(
+    f"""SELECT month, count_if(month = first_month) AS new_patients, count_if(month > first_month) AS returning_patients,
+  count(*) AS active_patients
+FROM (SELECT DISTINCT patient_id, month, min(month) OVER (PARTITION BY patient_id) AS first_month FROM {_DATED})
+GROUP BY month"""
+)
+
+FOLLOW_UP_RETURN_WITHIN_30D_SQL = with_silver(
+    f"""SELECT specialty, count(*) AS flagged,
+  count_if(EXISTS (SELECT 1 FROM {_DATED} o WHERE o.patient_id = f.patient_id
+                   AND o.appointment_datetime > f.appointment_datetime
+                   AND o.appointment_datetime <= f.appointment_datetime + INTERVAL 30 DAY)) AS returned,
+  count_if(EXISTS (SELECT 1 FROM {_DATED} o WHERE o.patient_id = f.patient_id
+                   AND o.appointment_datetime > f.appointment_datetime
+                   AND o.appointment_datetime <= f.appointment_datetime + INTERVAL 30 DAY)) / count(*) AS return_rate
+FROM {_DATED} f WHERE follow_up GROUP BY specialty"""
+)
+
+REPEAT_VISIT_GAPS_SQL = with_silver(
+    f"""SELECT patient_id, count(*) AS visits, min(appointment_datetime) AS first_visit, max(appointment_datetime) AS last_visit,
+  (epoch(max(appointment_datetime)) - epoch(min(appointment_datetime))) / 86400.0 / (count(*) - 1) AS mean_gap_days,
+  max(gap) / 86400.0 AS max_gap_days
+FROM (SELECT patient_id, appointment_datetime,
+        epoch(appointment_datetime) - epoch(lag(appointment_datetime) OVER (PARTITION BY patient_id ORDER BY appointment_datetime)) AS gap
+      FROM {_DATED})
+GROUP BY patient_id HAVING count(*) >= 2"""
+)
+
+DOCTOR_DOUBLE_BOOKINGS_SQL = with_silver(
+    f"""SELECT doctor_id, appointment_datetime, count(*) AS bookings, count(DISTINCT patient_id) AS distinct_patients
+FROM {_DATED} GROUP BY doctor_id, appointment_datetime HAVING count(*) >= 2"""
+)
+
+TOP_REASONS_BY_SPECIALTY_SQL = with_silver(
+    """SELECT specialty, CAST(rank AS INTEGER) AS rank, reason, visits, share FROM (
+  SELECT specialty, reason, visits, visits / total AS share,
+         row_number() OVER (PARTITION BY specialty ORDER BY visits DESC, reason ASC) AS rank
+  FROM (SELECT specialty, reason, count(*) AS visits, sum(count(*)) OVER (PARTITION BY specialty) AS total
+        FROM report GROUP BY specialty, reason)
+  WHERE reason IS NOT NULL)
+WHERE rank <= 3"""
+)
+
+BUSIEST_DOCTOR_PER_SPECIALTY_SQL = with_silver(
+    """SELECT specialty, doctor_id, doctor_name, appointments, share FROM (
+  SELECT specialty, doctor_id, doctor_name, n AS appointments, n / sum(n) OVER (PARTITION BY specialty) AS share,
+         row_number() OVER (PARTITION BY specialty ORDER BY n DESC, doctor_id) AS rk
+  FROM (SELECT specialty, doctor_id, doctor_name, count(*) AS n FROM report GROUP BY specialty, doctor_id, doctor_name))
+WHERE rk = 1"""
+)
+
+AGE_BAND_BY_SPECIALTY_SQL = with_silver(
+    """SELECT specialty,
+  CASE WHEN age IS NULL OR age < 0 THEN 'unknown' WHEN age <= 17 THEN '0-17' WHEN age <= 34 THEN '18-34'
+       WHEN age <= 49 THEN '35-49' WHEN age <= 64 THEN '50-64' ELSE '65+' END AS age_band,
+  count(*) AS appointments
+FROM (SELECT specialty,
+        year(appointment_datetime) - year(date_of_birth)
+          - CASE WHEN month(appointment_datetime) < month(date_of_birth)
+                   OR (month(appointment_datetime) = month(date_of_birth) AND day(appointment_datetime) < day(date_of_birth))
+                 THEN 1 ELSE 0 END AS age
+      FROM report)
+GROUP BY 1, 2"""
+)
