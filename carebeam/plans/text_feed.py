@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carebeam.plans.bronze import to_bronze
+from carebeam.plans.silver import to_silver
+from carebeam.schemas import RECORD_FIELDS
 from carebeam.sources.tables import read_feed_lines
 from carebeam.sources.text_lines import classify, malformed, records, repairs, split_lines
 
@@ -25,3 +29,19 @@ def csv_line_repair(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with more fields than a record and no known repair."""
     return malformed(classified_lines(spark, folder))
+
+
+def text_feed_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver layer from delivered text lines: records cleaned and deduplicated like the feed.
+
+    Text lines carry no arrival time, so the first row of a visit is the one
+    earliest by file and line.
+    """
+    recs = records(classified_lines(spark, folder))
+    feed_like = recs.select(
+        F.col("source_file").alias("batch_file"),
+        "line_no",
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        *RECORD_FIELDS,
+    )
+    return to_silver(to_bronze(feed_like))

@@ -44,3 +44,25 @@ def test_odd_quote_counts_toggle_left_to_right(spark):
     c = classify(split_lines(lines_df(spark, [line])))
     row = c.collect()[0]
     assert row.field_count == 2
+
+
+def test_text_records_feed_silver_in_file_order(spark):
+    from pyspark.sql import functions as F
+
+    from carebeam.plans.bronze import to_bronze
+    from carebeam.plans.silver import to_silver
+    from carebeam.schemas import RECORD_FIELDS
+
+    # The second and third lines type the same visit in other shapes; the first one wins.
+    lines = [
+        CSV_HEADER,
+        'Ann Lee,1985/05/20,F,07/15/2021 10:00 AM,Dr. Who,ENT,1 Main St., Cough,N/A,Yes',
+        'Ann Lee ,20-05-1985,Female,"July 15, 2021 10:00 AM",Dr. Who,ENT,1 Main St., Cough,,No',
+        'Ann Lee,20.05.1985,F,July 15, 2021 10:00 AM,Dr. Who,ENT,1 Main St., Cough,,No',
+    ]
+    recs = records(classify(split_lines(lines_df(spark, lines))))
+    feed_like = recs.select(
+        F.col("source_file").alias("batch_file"), "line_no", F.lit(None).cast("timestamp_ntz").alias("received_at"), *RECORD_FIELDS
+    )
+    rows = to_silver(to_bronze(feed_like)).collect()
+    assert [(r.line_no, r.follow_up) for r in rows] == [(2, True)]
