@@ -9,11 +9,10 @@ committed batch.
   its rows and ledger entries under its own batch id. A replayed batch
   overwrites exactly its own output, so every row lands once.
 * ``start_silver_stream``: rows are cleaned as in the batch silver layer,
-  then grouped by visit key in a stateful operator. The state store holds
-  one flag per visit ever kept, for ever (repeats can arrive years later),
-  and is partitioned by key across executors; within a micro-batch the
-  first row in source order wins. The output goes to a file sink, which
-  commits each batch exactly once.
+  then aggregated by visit key in the state store, which keeps the first
+  kept row of every visit for ever (repeats can arrive years later) and is
+  partitioned by key across executors; within a micro-batch the first row in
+  source order wins. Only visits first seen in a micro-batch are appended.
 * ``start_workload_stream``: a streaming count per (doctor, day) over the
   silver output, without a watermark so late rows still count; the complete
   result replaces the result table after every micro-batch.
@@ -21,15 +20,10 @@ committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from carebeam.plans.bronze import to_bronze
 from carebeam.plans.silver import clean_records
@@ -92,24 +86,7 @@ def read_bronze_stream_output(spark: SparkSession, bronze_path: str) -> DataFram
     return spark.read.schema(full).parquet(bronze_path).drop(BATCH_COLUMN)
 
 
-_STATE_SCHEMA = T.StructType([T.StructField("kept", T.BooleanType())])
-
-
-def first_unseen_visit(order: list[str]):
-    """A state function emitting the first row of a visit the first time it is seen.
-
-    It is built here, with ``order`` bound in, so Spark ships it to Python
-    workers by value.
-    """
-
-    def emit(key: Any, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
-        if state.exists or batch.empty:
-            return
-        state.update((True,))
-        yield batch.sort_values(order, kind="stable").head(1)
-
-    return emit
+ARRIVAL = "__arrival"
 
 
 def start_silver_stream(
@@ -120,22 +97,39 @@ def start_silver_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append cleaned rows whose visit was never kept before to the silver table."""
+    """Append cleaned rows whose visit was never kept before to the silver table.
+
+    A streaming aggregation per visit key keeps, in the state store, the
+    earliest row by (arrival, received_at, batch_file, line_no) and the latest
+    arrival time; arrival is the micro-batch's timestamp, which a replayed
+    batch reuses. In update mode each micro-batch emits the keys it touched;
+    a key whose kept row arrived in this very batch is new and is appended,
+    any other key only saw a repeat and adds nothing. The per-batch write
+    overwrites its own folder, so a replay lands each row once.
+    """
     arrivals = read_landing(spark, landing, files_per_batch)
-    cleaned = clean_records(to_bronze(arrivals, run_timestamp()))
-    kept = cleaned.groupBy(*VISIT_KEY).applyInPandasWithState(
-        first_unseen_visit(list(SOURCE_ORDER)),
-        outputStructType=SILVER_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    cleaned = clean_records(to_bronze(arrivals, run_timestamp())).withColumn(ARRIVAL, F.current_timestamp())
+    rest = [f.name for f in SILVER_SCHEMA.fields if f.name not in VISIT_KEY and f.name not in SOURCE_ORDER]
+    kept = cleaned.groupBy(*VISIT_KEY).agg(
+        F.min(F.struct(ARRIVAL, *SOURCE_ORDER, *rest)).alias("first"),
+        F.max(ARRIVAL).alias("latest"),
     )
-    writer = kept.writeStream.format("parquet").option("path", silver_path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col(f"first.{ARRIVAL}") == F.col("latest"))
+        cols = [F.col(k) if k in VISIT_KEY else F.col(f"first.{k}").alias(k) for k in (f.name for f in SILVER_SCHEMA.fields)]
+        new.select(*cols).write.mode("overwrite").parquet(f"{silver_path}/{BATCH_COLUMN}={batch_id}")
+
+    writer = kept.writeStream.outputMode("update").foreachBatch(append_new).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def read_silver_stream_output(spark: SparkSession, silver_path: str) -> DataFrame:
+    full = T.StructType(SILVER_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(full).parquet(silver_path).drop(BATCH_COLUMN)
+
+
 def start_workload_stream(
     spark: SparkSession,
     silver_path: str,
@@ -144,7 +138,8 @@ def start_workload_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep (doctor_name, appointment_date, appointments) current over the silver stream."""
-    silver = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_path)
+    full = T.StructType(SILVER_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    silver = spark.readStream.schema(full).parquet(silver_path)
     dated = silver.where(F.col("doctor_name").isNotNull() & F.col("appointment_datetime").isNotNull())
     counts = dated.groupBy("doctor_name", F.to_date("appointment_datetime").alias("appointment_date")).agg(
         F.count(F.lit(1)).alias("appointments")
