@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import age_in_full_years
+from carebeam.operators.store import materialize
 from carebeam.plans.gold import dim_patients
 from carebeam.plans.silver import silver_from_feed
 
@@ -146,8 +147,12 @@ def propensity_estimator() -> TrainValidationSplit:
 
 
 def follow_up_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out visits with their follow-up label, predicted probability and prediction."""
-    frame = propensity_frame(silver_from_feed(spark, folder))
+    """Held-out visits with their follow-up label, predicted probability and prediction.
+
+    Fitting passes over the training rows many times, so the feature frame
+    is stored once instead of re-deriving silver on every pass.
+    """
+    frame = materialize(propensity_frame(silver_from_feed(spark, folder)), "propensity")
     train = frame.where(~F.col("held_out"))
     test = frame.where(F.col("held_out"))
     model = propensity_estimator().fit(train)

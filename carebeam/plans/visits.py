@@ -1,8 +1,9 @@
 """Visit analytics over the published facts: trends, returns, gaps, bookings and rankings.
 
-All of them aggregate facts by a group key; those that follow one patient's
-visits in time use windows partitioned by patient_id, so each patient's
-visits are ordered inside one task and patients spread over the cluster.
+All of them aggregate facts by a group key with partial aggregation before
+the shuffle. Those that follow one patient's visits in time number visits by
+(patient, time) over range partitions and find neighbours by equi-joins on
+that number, so a patient with very many visits is not confined to one task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import age_in_full_years, month_label
 from carebeam.functions.rates import rounded_percentage
+from carebeam.operators.sequence import next_distinct, with_previous
 from carebeam.operators.shares import top_per_group
 from carebeam.plans.reports import facts_for_reports
 from carebeam.plans.sql_text import rate, with_silver
@@ -81,18 +83,15 @@ def new_vs_returning_patients(spark: SparkSession, folder: str) -> DataFrame:
 def follow_up_return_within_30d(spark: SparkSession, folder: str) -> DataFrame:
     """Per specialty: flagged visits, and those whose patient came back within 30 days.
 
-    The next dated visit of the same patient (any doctor) is found with
-    a window over the patient's visits in time; only a strictly later visit
-    counts, so visits at the same instant look further ahead.
+    Each patient's next strictly later visit time (any doctor) comes from
+    ``next_distinct`` over the distinct (patient, time) pairs, which needs no
+    window per patient; flagged facts then look up their own pair.
     """
     facts = dated(facts_for_reports(spark, folder))
-    ts = F.unix_micros(F.col("appointment_datetime").cast("timestamp"))
-    # The first strictly later time: the smallest time over the rows that
-    # follow the current row's whole group of equal times.
-    later = Window.partitionBy("patient_id").orderBy("t").rangeBetween(1, Window.unboundedFollowing)
-    timed = facts.withColumn("t", ts).withColumn("next_t", F.min("t").over(later))
-    flagged = timed.where(F.col("follow_up"))
-    returned = (F.col("next_t").isNotNull()) & ((F.col("next_t") - F.col("t")) <= RETURN_WINDOW_SECONDS * 1_000_000)
+    timed = facts.withColumn("t", F.unix_micros(F.col("appointment_datetime").cast("timestamp")))
+    following = next_distinct(timed.select("patient_id", "t"), "patient_id", "t", "next_t")
+    flagged = timed.where(F.col("follow_up")).join(following, ["patient_id", "t"], "left")
+    returned = F.col("next_t").isNotNull() & ((F.col("next_t") - F.col("t")) <= RETURN_WINDOW_SECONDS * 1_000_000)
     agg = flagged.groupBy("specialty").agg(
         F.count(F.lit(1)).alias("flagged"),
         F.count_if(returned).alias("returned"),
@@ -101,11 +100,15 @@ def follow_up_return_within_30d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Per patient with two or more dated visits: span, mean gap and longest gap in days."""
+    """Per patient with two or more dated visits: span, mean gap and longest gap in days.
+
+    The gap to the previous visit comes from ``with_previous``, so a patient
+    with a very large number of visits is spread over many tasks.
+    """
     facts = dated(facts_for_reports(spark, folder))
     secs = F.unix_micros(F.col("appointment_datetime").cast("timestamp")) / 1_000_000
-    w = Window.partitionBy("patient_id").orderBy("appointment_datetime")
-    gaps = facts.withColumn("s", secs).withColumn("gap", F.col("s") - F.lag("s").over(w))
+    timed = facts.select("patient_id", "appointment_datetime", secs.alias("s"))
+    gaps = with_previous(timed, "patient_id", "s", "prev_s").withColumn("gap", F.col("s") - F.col("prev_s"))
     agg = gaps.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.min("appointment_datetime").alias("first_visit"),

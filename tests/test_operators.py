@@ -77,3 +77,22 @@ def test_rounded_percentage_is_exact(spark):
     df = spark.createDataFrame([(23, 160), (5, 6), (7, 9), (2, 8), (0, 0), (1, 3), (2, 3)], "a long, b long")
     got = [r.p for r in df.select(rounded_percentage(F.col("a"), F.col("b")).alias("p")).collect()]
     assert got == [14.38, 83.33, 77.78, 25.0, None, 33.33, 66.67]
+
+
+def test_with_previous_matches_brute_force_with_hot_group(spark):
+    from carebeam.operators.sequence import next_distinct, with_previous
+
+    rows = [("hot", (i * 7919) % 1000) for i in range(1500)] + [("a", 5), ("a", 5), ("a", 9), ("b", 1)]
+    df = spark.createDataFrame(rows, "g string, t int")
+    got = sorted((r.g, r.t, r.prev) for r in with_previous(df, "g", "t", "prev").collect())
+    expected = []
+    for g in {r[0] for r in rows}:
+        ts = sorted(t for gg, t in rows if gg == g)
+        expected += [(g, t, ts[i - 1] if i else None) for i, t in enumerate(ts)]
+    assert got == sorted(expected)
+
+    nxt = {(r.g, r.t): r.nt for r in next_distinct(df, "g", "t", "nt").collect()}
+    for g in {r[0] for r in rows}:
+        ts = sorted({t for gg, t in rows if gg == g})
+        for i, t in enumerate(ts):
+            assert nxt[(g, t)] == (ts[i + 1] if i + 1 < len(ts) else None)
