@@ -84,12 +84,15 @@ def test_with_previous_matches_brute_force_with_hot_group(spark):
 
     rows = [("hot", (i * 7919) % 1000) for i in range(1500)] + [("a", 5), ("a", 5), ("a", 9), ("b", 1)]
     df = spark.createDataFrame(rows, "g string, t int")
-    got = sorted((r.g, r.t, r.prev) for r in with_previous(df, "g", "t", "prev").collect())
+    def key(x):
+        return (x[0], x[1], -1 if x[2] is None else x[2])
+
+    got = sorted(((r.g, r.t, r.prev) for r in with_previous(df, "g", "t", "prev").collect()), key=key)
     expected = []
     for g in {r[0] for r in rows}:
         ts = sorted(t for gg, t in rows if gg == g)
         expected += [(g, t, ts[i - 1] if i else None) for i, t in enumerate(ts)]
-    assert got == sorted(expected)
+    assert got == sorted(expected, key=key)
 
     nxt = {(r.g, r.t): r.nt for r in next_distinct(df, "g", "t", "nt").collect()}
     for g in {r[0] for r in rows}:
