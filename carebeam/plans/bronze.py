@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.nulls import null_if_token
@@ -45,10 +45,22 @@ def bronze_path(root: str) -> str:
 
 
 def store_bronze(feed: DataFrame, root: str, ingested_at: dt.datetime | None = None) -> DataFrame:
-    """Log missing values per column, then overwrite the bronze layer; returns it read back."""
-    for row in null_profile(feed, RECORD_FIELDS).collect():
-        log.warning("column %s has %d missing values of %d", row.column_name, row.missing_count, row.total_rows)
-    return write_layer(to_bronze(feed, ingested_at), bronze_path(root), BRONZE_SCHEMA)
+    """Overwrite the bronze layer and log missing values per column; returns bronze read back.
+
+    The missing-value counts are observed while bronze is written, so they
+    cost no second pass over the feed.
+    """
+    observation = Observation("bronze_missing_values")
+    counts = [F.count(F.lit(1)).alias("total_rows")] + [
+        F.count_if(F.col(name).isNull()).alias(name) for name in RECORD_FIELDS
+    ]
+    observed = to_bronze(feed, ingested_at).observe(observation, *counts)
+    stored = write_layer(observed, bronze_path(root), BRONZE_SCHEMA)
+    metrics = observation.get
+    for name in RECORD_FIELDS:
+        if metrics.get(name):
+            log.warning("column %s has %d missing values of %d", name, metrics[name], metrics["total_rows"])
+    return stored
 
 
 def null_token_normalize(spark: SparkSession, folder: str) -> DataFrame:

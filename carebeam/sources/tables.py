@@ -46,8 +46,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     small input spreads the cleaning over every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) < cores and input_bytes(df) < SMALL_INPUT_BYTES:
+    if df.rdd.getNumPartitions() > 4 * cores:
+        return df
+    if len(df.inputFiles()) < cores and input_bytes(df) < SMALL_INPUT_BYTES:
         return df.repartition(cores)
     return df
 
