@@ -43,3 +43,11 @@ def read_layer(spark, path: str, schema: StructType | None = None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def has_table(spark, path: str) -> bool:
+    """True when a completed Parquet write exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(conf).exists(marker))

@@ -86,7 +86,7 @@ def filter_visits(
 
 
 def _view(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics_view(build_gold(silver_from_feed(spark, folder)))
+    return analytics_view(build_gold(silver_from_feed(spark, folder), stored=True))
 
 
 def weekday_hour(filtered: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def appointment_timeline(spark: SparkSession, folder: str, doctor: str = ALL_DOC
 
 
 def visit_end_time(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    facts = build_gold(silver_from_feed(spark, folder)).facts
+    facts = build_gold(silver_from_feed(spark, folder), stored=True).facts
     return with_visit_interval(facts, seed).select("appointment_id", "start_time", "duration_minutes", "end_time")
 
 

@@ -219,7 +219,7 @@ def fact_appointments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def appointment_numbering_job(spark: SparkSession, folder: str) -> DataFrame:
-    gold = build_gold(silver_from_feed(spark, folder))
+    gold = build_gold(silver_from_feed(spark, folder), stored=True)
     return gold.numbered.select("batch_file", "line_no", "appointment_id")
 
 

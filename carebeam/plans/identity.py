@@ -9,20 +9,18 @@ per-row expression, so clustering is one aggregate and one join, with no
 comparison of pairs.
 
 Propensity: a logistic regression over specialty, reason, doctor and age at
-visit, trained on a deterministic hash split of silver rows and scored on the
-held-out part.
+visit, trained on a deterministic hash split of silver rows, its L2 strength
+chosen on a validation bucket, and scored on the held-out bucket.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ from carebeam.functions.calendar import age_in_full_years
 from carebeam.operators.store import materialize
 from carebeam.plans.gold import dim_patients
 from carebeam.plans.silver import silver_from_feed
+from carebeam.session import scratch_path
 
 # Latin letters with a stroke, which have no canonical decomposition.
 STROKED = {"ł": "l", "ø": "o", "đ": "d", "ħ": "h", "ı": "i", "ŧ": "t"}
@@ -107,11 +106,16 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_patients(dim_patients(silver_from_feed(spark, folder)))
 
 
-HOLDOUT_BUCKETS = 5  # one bucket in five is held out
+# Visits are split by a hash of their key into five buckets: one is held out
+# for scoring, one validates the regularisation strength, three train.
+SPLIT_BUCKETS = 5
+HELD_OUT_BUCKET = 0
+VALIDATION_BUCKET = 1
+REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
 def propensity_frame(silver: DataFrame) -> DataFrame:
-    """Labelled visits with features and a stable train/held-out split."""
+    """Labelled visits with features and a stable hash bucket."""
     labelled = silver.where(F.col("follow_up").isNotNull())
     age = age_in_full_years(F.col("date_of_birth"), F.to_date("appointment_datetime"))
     return labelled.select(
@@ -122,41 +126,52 @@ def propensity_frame(silver: DataFrame) -> DataFrame:
         F.coalesce("doctor_name", F.lit("unknown")).alias("doctor_name"),
         F.coalesce(age, F.lit(-1)).cast("double").alias("age"),
         F.col("follow_up").cast("double").alias("label"),
-        (F.pmod(F.xxhash64("batch_file", "line_no"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"),
+        F.pmod(F.xxhash64("batch_file", "line_no"), F.lit(SPLIT_BUCKETS)).cast("int").alias("bucket"),
     )
 
 
-REG_GRID = (0.01, 0.1, 1.0, 10.0)
-
-
-def propensity_estimator() -> TrainValidationSplit:
-    """Encoding plus logistic regression, with the L2 strength chosen on a validation split.
-
-    Doctors number in the hundreds, so the one-hot features are many and
-    sparse; the validation split picks how firmly to regularise them.
-    """
+def propensity_pipeline(reg: float) -> Pipeline:
+    """One-hot encoded specialty, reason and doctor plus age, into an L2-regularised logistic regression."""
     cats = ["specialty", "reason", "doctor_name"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["age"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, model])
-    grid = ParamGridBuilder().addGrid(model.regParam, list(REG_GRID)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75, seed=7)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg)
+    return Pipeline(stages=[*indexers, encoder, assembler, model])
+
+
+def _fit_stored(pipeline: Pipeline, rows: DataFrame, spark: SparkSession) -> PipelineModel:
+    """Fit, store the model and load it back.
+
+    A loaded model carries no training summary, whose reference to the
+    session would otherwise be serialised with every scoring task.
+    """
+    path = scratch_path(spark, "propensity-model")
+    pipeline.fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
+def accuracy(scored: DataFrame) -> float:
+    row = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).collect()[0]
+    return float(row.a or 0.0)
 
 
 def follow_up_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out visits with their follow-up label, predicted probability and prediction.
 
-    Fitting passes over the training rows many times, so the feature frame
-    is stored once instead of re-deriving silver on every pass.
+    Doctors number in the hundreds, so the one-hot features are many and
+    sparse; the L2 strength is chosen by accuracy on the validation bucket,
+    then the model is refitted on training and validation rows together.
+    Fitting passes over the rows many times, so the feature frame is stored
+    once instead of re-deriving silver on every pass.
     """
     frame = materialize(propensity_frame(silver_from_feed(spark, folder)), "propensity")
-    train = frame.where(~F.col("held_out"))
-    test = frame.where(F.col("held_out"))
-    model = propensity_estimator().fit(train)
-    scored = model.transform(test)
+    fit_rows = frame.where(~F.col("bucket").isin(HELD_OUT_BUCKET, VALIDATION_BUCKET))
+    validation = frame.where(F.col("bucket") == VALIDATION_BUCKET)
+    scores = {reg: accuracy(_fit_stored(propensity_pipeline(reg), fit_rows, spark).transform(validation)) for reg in REG_GRID}
+    best = max(REG_GRID, key=lambda reg: (scores[reg], reg))
+    model = _fit_stored(propensity_pipeline(best), frame.where(F.col("bucket") != HELD_OUT_BUCKET), spark)
+    scored = model.transform(frame.where(F.col("bucket") == HELD_OUT_BUCKET))
     return scored.select(
         "batch_file",
         "line_no",

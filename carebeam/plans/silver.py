@@ -17,14 +17,14 @@ from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import clean_text, is_null_token, strip_white_space
 from carebeam.operators.dedup import dropped_rows, keep_first
 from carebeam.operators.profile import value_counts
-from carebeam.operators.store import read_layer, write_layer
+from carebeam.operators.store import has_table, read_layer, write_layer
 from carebeam.plans import sql_text
 from carebeam.plans.sql_text import with_silver
 from carebeam.plans.bronze import normalize_null_tokens, store_bronze, to_bronze
 from carebeam.schemas import SILVER_SCHEMA, SILVER_TEXT_SOURCES, SOURCE_ORDER, VISIT_KEY
 from carebeam.session import lake_dir
 from carebeam.sources.csv_export import read_csv_text, write_csv
-from carebeam.sources.tables import read_feed
+from carebeam.sources.tables import input_fingerprint, read_feed
 
 DATE_FIELDS = {"date_of_birth": "patient_dob", "appointment_datetime": "appointment_datetime"}
 
@@ -84,8 +84,18 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver as a lazy plan over the landed feed (nothing stored)."""
-    return to_silver(to_bronze(read_feed(spark, folder)))
+    """Silver of the landed feed, as reports read it: stored once per input.
+
+    The first job over an input stores its silver under the lake, keyed by a
+    fingerprint of the input files; later jobs over the same files read that
+    copy instead of cleaning the raw text again. Changed files give a new
+    fingerprint and a new copy.
+    """
+    feed = read_feed(spark, folder)
+    path = f"{lake_dir(spark)}/silver_by_input/{input_fingerprint(feed)}"
+    if not has_table(spark, path):
+        write_layer(to_silver(to_bronze(feed)), path, SILVER_SCHEMA)
+    return read_layer(spark, path, SILVER_SCHEMA)
 
 
 # Jobs over a folder of landed tables.

@@ -149,7 +149,7 @@ def publish(published: Published, root: str, database: str | None = None) -> dic
 
 
 def published_from_feed(spark: SparkSession, folder: str) -> Published:
-    return to_published(build_gold(silver_from_feed(spark, folder)))
+    return to_published(build_gold(silver_from_feed(spark, folder), stored=True))
 
 
 def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,13 +159,13 @@ def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    gold = build_gold(silver_from_feed(spark, folder))
+    gold = build_gold(silver_from_feed(spark, folder), stored=True)
     tables = {"patients": gold.patients, "doctors": gold.doctors, "appointments": gold.facts}
     return key_checks(tables)
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    gold = build_gold(silver_from_feed(spark, folder))
+    gold = build_gold(silver_from_feed(spark, folder), stored=True)
     tables = {"patients": gold.patients, "doctors": gold.doctors, "appointments": gold.facts}
     return orphan_checks(tables)
 

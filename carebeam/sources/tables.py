@@ -6,6 +6,8 @@ where the layout is ours, so no inference pass runs over the data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carebeam.schemas import FEED_SCHEMA
@@ -36,6 +38,23 @@ def input_bytes(df: DataFrame) -> int:
     return total
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of the paths, sizes and modification times of the files behind a scan.
+
+    Any change to the input files gives a new digest, so tables stored under
+    it are never read for changed input.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.md5("\n".join(parts).encode("utf-8")).hexdigest()
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a small landed table over the session's cores.
 
