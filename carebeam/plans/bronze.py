@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carebeam.functions.nulls import null_if_token
 from carebeam.operators.profile import null_profile
 from carebeam.operators.store import write_layer
+from carebeam.plans import sql_text
 from carebeam.schemas import BRONZE_SCHEMA, FEED_SCHEMA, RECORD_FIELDS
 from carebeam.session import lake_dir, run_timestamp
 from carebeam.sources.tables import read_feed
@@ -79,3 +80,18 @@ def feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per feed column, tokens counted as missing in record fields."""
     feed = read_feed(spark, folder)
     return null_profile(feed, RECORD_FIELDS, [f.name for f in FEED_SCHEMA.fields])
+
+
+# DuckDB statements stating what the jobs above return, for checking them.
+
+NULL_TOKEN_NORMALIZE_SQL = f"""
+WITH {sql_text.BRONZE_CTE}
+SELECT DISTINCT batch_file, line_no, {", ".join(RECORD_FIELDS)} FROM bronze
+"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (SELECT '{f.name}' AS column_name,
+  count_if({f.name} IS NULL{' OR ' + sql_text.null_if_token(f.name) + ' IS NULL' if f.name in RECORD_FIELDS else ''}) AS missing_count,
+  count(*) AS total_rows FROM appointment_feed) WHERE missing_count > 0"""
+    for f in FEED_SCHEMA.fields
+)

@@ -17,6 +17,7 @@ from carebeam.functions.calendar import add_minutes, age_by_calendar_year, as_da
 from carebeam.plans.gold import Gold, build_gold
 from carebeam.plans.reports import date_bounds_of
 from carebeam.plans.silver import silver_from_feed
+from carebeam.plans.sql_text import with_silver
 
 ALL_DOCTORS = "All"
 HOURS = list(range(24))
@@ -200,3 +201,31 @@ def weekly_appointments(spark: SparkSession, folder: str, doctor: str = ALL_DOCT
 
 def default_range(spark: SparkSession, folder: str) -> DataFrame:
     return date_bounds_of(silver_from_feed(spark, folder))
+
+
+# DuckDB statements stating what the panels above return with default filters, for checking them.
+
+FILTERED_VISITS_SQL = with_silver(
+    """SELECT appointment_id, patient_id, doctor_id, doctor_name, specialty, appointment_datetime, location, reason, follow_up
+FROM view"""
+)
+
+WEEKDAY_HOUR_COUNTS_SQL = with_silver(
+    """SELECT dayname(appointment_datetime) AS day_of_week, CAST(hour(appointment_datetime) AS INTEGER) AS hour,
+  count(*) AS appointment_count
+FROM view GROUP BY 1, 2"""
+)
+
+WEEKDAY_HOUR_MATRIX_SQL = with_silver(
+    "SELECT dayname(appointment_datetime) AS day_of_week, "
+    + ", ".join(f"count(*) FILTER (WHERE hour(appointment_datetime) = {h}) AS h{h:02d}" for h in HOURS)
+    + " FROM view GROUP BY 1"
+)
+
+DOCTOR_WORKLOAD_SQL = with_silver(
+    "SELECT doctor_name, count(*) AS total_appointments FROM view WHERE doctor_name IS NOT NULL GROUP BY doctor_name"
+)
+
+WEEKLY_APPOINTMENTS_SQL = with_silver(
+    "SELECT CAST(weekofyear(appointment_datetime) AS INTEGER) AS week, count(*) AS appointment_count FROM view GROUP BY 1"
+)

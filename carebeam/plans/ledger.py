@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import null_if_token
-from carebeam.plans.bronze import to_bronze
 from carebeam.plans.gold import attach_keys, dim_doctors
 from carebeam.plans import sql_text
-from carebeam.plans.silver import clean_records, drop_repeated_visits, unparsed_dates
+from carebeam.plans.silver import silver_from_feed, unparsed_dates
 from carebeam.schemas import FEED_SCHEMA
 from carebeam.sources.tables import read_feed
 
@@ -100,9 +99,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at each stage of a run, from one pass per stage over the same plan."""
     feed = read_feed(spark, folder)
-    bronze = to_bronze(feed)
-    cleaned = clean_records(bronze)
-    silver = drop_repeated_visits(cleaned)
+    silver = silver_from_feed(spark, folder)
     feed_rows = feed.agg(F.count(F.lit(1)).alias("v"))
     silver_counts = silver.agg(
         F.count(F.lit(1)).alias("silver_rows"),
@@ -157,3 +154,20 @@ SELECT batch_file, count(*) AS dated_rows,
   CAST(floor(max(epoch_us(received_at) - epoch_us(appt_at)) / (86400 * 1000000.0)) AS BIGINT) AS max_lag_days
 FROM parsed WHERE appt_at IS NOT NULL GROUP BY batch_file
 """
+
+STAGE_COUNTS_SQL = sql_text.with_silver(
+    f"""SELECT metric, value FROM (VALUES
+  ('feed_rows', (SELECT count(*) FROM appointment_feed)),
+  ('feed_columns', 13),
+  ('bronze_rows', (SELECT count(*) FROM appointment_feed)),
+  ('silver_rows', (SELECT count(*) FROM silver)),
+  ('duplicates_removed', (SELECT count(*) FROM appointment_feed) - (SELECT count(*) FROM silver)),
+  ('rejected_rows', (SELECT count(*) FROM silver WHERE patient_name IS NULL)),
+  ('unparsed_dates', (SELECT count(*) FROM bronze, (VALUES (1), (2)) AS c(i)
+      WHERE (CASE i WHEN 1 THEN patient_dob ELSE appointment_datetime END) IS NOT NULL
+        AND lower(trim(CASE i WHEN 1 THEN patient_dob ELSE appointment_datetime END, {sql_text.WS})) <> 'unknown'
+        AND (CASE i WHEN 1 THEN {sql_text.parsed_date(sql_text.date_groups(sql_text.normalized_date('patient_dob')))}
+             ELSE {sql_text.parsed_date(sql_text.date_groups(sql_text.normalized_date('appointment_datetime')))} END) IS NULL)),
+  ('fact_rows', (SELECT count(*) FROM facts))
+) AS t(metric, value)"""
+)

@@ -170,7 +170,7 @@ def trimmed_text_values(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned record dropped as a repeated visit, with the record kept in its place."""
     cleaned = clean_records(to_bronze(read_feed(spark, folder)))
-    kept = drop_repeated_visits(cleaned)
+    kept = silver_from_feed(spark, folder)
     return dropped_rows(cleaned, kept, VISIT_KEY, ["batch_file", "line_no"])
 
 

@@ -159,6 +159,20 @@ facts AS (
   FROM silver s JOIN doctors d
     ON s.doctor_name IS NOT DISTINCT FROM d.doctor_name AND s.specialty IS NOT DISTINCT FROM d.specialty
 ),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY doctor_id, received_at, batch_file, line_no) AS appointment_id FROM facts
+),
+published_patients AS (
+  SELECT patient_id, substr(patient_name, 1, 100) AS patient_name, date_of_birth, substr(gender, 1, 10) AS gender
+  FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY received_at, batch_file, line_no) AS rn FROM facts)
+  WHERE rn = 1
+),
+view AS (
+  SELECT n.appointment_id, n.patient_id, n.doctor_id, n.appointment_datetime, n.location, n.reason, n.notes, n.follow_up,
+         d.doctor_name, d.specialty
+  FROM numbered n LEFT JOIN doctors d ON n.doctor_id = d.doctor_id
+  WHERE n.appointment_datetime IS NOT NULL
+),
 report AS (
   SELECT patient_id, doctor_id, appointment_datetime, substr(location, 1, 200) AS location,
          substr(reason, 1, 200) AS reason, substr(notes, 1, 500) AS notes, follow_up,

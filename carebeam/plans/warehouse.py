@@ -20,6 +20,7 @@ from carebeam.functions.keys import patient_key
 from carebeam.operators.checks import column_audit, key_violations, orphan_keys, union_all
 from carebeam.plans.gold import Gold, build_gold, published_patients
 from carebeam.plans.silver import silver_from_feed
+from carebeam.plans.sql_text import with_silver
 from carebeam.schemas import WAREHOUSE_FOREIGN_KEYS, WAREHOUSE_TABLES, text_limits
 from carebeam.session import lake_dir
 
@@ -182,3 +183,32 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(
         [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
     )
+
+
+# DuckDB statements stating what the jobs above return, for checking them.
+
+TABLE_COUNTS_SQL = with_silver(
+    """SELECT table_name, row_count FROM (VALUES
+  ('patients', (SELECT count(*) FROM published_patients)),
+  ('doctors', (SELECT count(*) FROM doctors)),
+  ('appointments', (SELECT count(*) FROM facts))) AS t(table_name, row_count)"""
+)
+
+PRIMARY_KEY_VIOLATIONS_SQL = with_silver(
+    """SELECT 'gold_patients' AS table_name, patient_id AS key_value, count(*) AS occurrences
+FROM (SELECT DISTINCT patient_id, patient_name, date_of_birth, gender FROM facts)
+GROUP BY patient_id HAVING count(*) > 1 OR patient_id IS NULL
+UNION ALL
+SELECT 'gold_doctors', CAST(doctor_id AS VARCHAR), count(*) FROM doctors GROUP BY doctor_id HAVING count(*) > 1 OR doctor_id IS NULL
+UNION ALL
+SELECT 'gold_appointments', CAST(appointment_id AS VARCHAR), count(*) FROM numbered
+GROUP BY appointment_id HAVING count(*) > 1 OR appointment_id IS NULL"""
+)
+
+FOREIGN_KEY_ORPHANS_SQL = with_silver(
+    """SELECT appointment_id, 'patient_id' AS fk_column, patient_id AS fk_value FROM numbered
+WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM facts)
+UNION ALL
+SELECT appointment_id, 'doctor_id', CAST(doctor_id AS VARCHAR) FROM numbered
+WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors)"""
+)

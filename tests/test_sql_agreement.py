@@ -1,9 +1,20 @@
 import pytest
 
-from carebeam.plans import gold, ledger, reports, silver, visits
+from carebeam.plans import bronze, dashboard, gold, ledger, reports, silver, visits, warehouse
 from tests.sql_agreement import assert_same
 
 CASES = [
+    ("null_token_normalize", bronze.null_token_normalize, bronze.NULL_TOKEN_NORMALIZE_SQL),
+    ("null_profile", bronze.feed_null_profile, bronze.NULL_PROFILE_SQL),
+    ("stage_counts", ledger.stage_counts, ledger.STAGE_COUNTS_SQL),
+    ("table_counts", warehouse.table_counts, warehouse.TABLE_COUNTS_SQL),
+    ("primary_key_violations", warehouse.primary_key_violations, warehouse.PRIMARY_KEY_VIOLATIONS_SQL),
+    ("foreign_key_orphans", warehouse.foreign_key_orphans, warehouse.FOREIGN_KEY_ORPHANS_SQL),
+    ("filtered_visits", dashboard.filtered_visits, dashboard.FILTERED_VISITS_SQL),
+    ("weekday_hour_counts", dashboard.weekday_hour_counts, dashboard.WEEKDAY_HOUR_COUNTS_SQL),
+    ("weekday_hour_matrix", dashboard.weekday_hour_matrix, dashboard.WEEKDAY_HOUR_MATRIX_SQL),
+    ("doctor_workload", dashboard.doctor_workload, dashboard.DOCTOR_WORKLOAD_SQL),
+    ("weekly_appointments", dashboard.weekly_appointments, dashboard.WEEKLY_APPOINTMENTS_SQL),
     ("standardize_gender", silver.gender_codes, silver.STANDARDIZE_GENDER_SQL),
     ("standardize_follow_up", silver.follow_up_codes, silver.STANDARDIZE_FOLLOW_UP_SQL),
     ("trim_text_fields", silver.trimmed_text_values, silver.TRIM_TEXT_FIELDS_SQL),
