@@ -229,3 +229,21 @@ DOCTOR_WORKLOAD_SQL = with_silver(
 WEEKLY_APPOINTMENTS_SQL = with_silver(
     "SELECT CAST(weekofyear(appointment_datetime) AS INTEGER) AS week, count(*) AS appointment_count FROM view GROUP BY 1"
 )
+
+PATIENT_AGE_SQL = with_silver(
+    """SELECT md5(coalesce(patient_name, 'nan') || '_' || coalesce(strftime(date_of_birth, '%Y-%m-%d %H:%M:%S'), 'NaT')) AS patient_id,
+  patient_name, date_of_birth, gender, CAST(year(current_date) - year(date_of_birth) AS INTEGER) AS age
+FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver)"""
+)
+
+AGE_HISTOGRAM_SQL = with_silver(
+    """SELECT CAST(bin AS INTEGER) AS bin, CAST(lo + bin * width AS INTEGER) AS age_from,
+  CAST(lo + bin * width + width - 1 AS INTEGER) AS age_to, count(*) AS patient_count
+FROM (SELECT a.age, b.lo, b.width, floor((a.age - b.lo) / b.width) AS bin
+      FROM (SELECT year(current_date) - year(date_of_birth) AS age
+            FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver) WHERE date_of_birth IS NOT NULL) a,
+           (SELECT min(year(current_date) - year(date_of_birth)) AS lo,
+                   CAST(ceil((max(year(current_date) - year(date_of_birth)) - min(year(current_date) - year(date_of_birth)) + 1) / 20) AS INTEGER) AS width
+            FROM silver WHERE date_of_birth IS NOT NULL) b)
+GROUP BY bin, lo, width"""
+)

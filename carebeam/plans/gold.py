@@ -307,3 +307,7 @@ SUMMARY_STATS_SQL = with_silver(
   (SELECT strftime(min(appointment_datetime), '%Y-%m-%d') || ' to ' || strftime(max(appointment_datetime), '%Y-%m-%d') FROM facts) AS date_range,
   (SELECT CAST(count(*) FILTER (WHERE follow_up) AS VARCHAR) || '/' || CAST(count(*) AS VARCHAR) FROM facts) AS follow_up_ratio"""
 )
+
+GOLD_MODEL_SQL = with_silver(
+    "SELECT appointment_id, patient_id, doctor_id, appointment_datetime, location, reason, notes, follow_up FROM numbered"
+)

@@ -17,6 +17,7 @@ from carebeam.operators.checks import union_all
 from carebeam.plans.bronze import store_bronze
 from carebeam.plans.gold import store_gold
 from carebeam.plans.silver import read_silver, store_rejected, store_silver
+from carebeam.plans.sql_text import with_silver
 from carebeam.plans.warehouse import publish, published_from
 from carebeam.session import lake_dir, run_timestamp
 from carebeam.sources.tables import read_feed
@@ -75,3 +76,20 @@ def medallion_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer over the landed feed and report rows per layer."""
     layers = run_layers(read_feed(spark, folder), lake_dir(spark))
     return layer_row_counts(layers)
+
+
+# DuckDB statement stating the layer counts of a run over a non-empty feed, for checking it.
+
+MEDALLION_RUN_SQL = with_silver(
+    """SELECT layer, row_count FROM (VALUES
+  ('bronze', (SELECT count(*) FROM appointment_feed)),
+  ('silver', (SELECT count(*) FROM silver)),
+  ('rejected', (SELECT count(*) FROM silver WHERE patient_name IS NULL)),
+  ('gold_patients', (SELECT count(*) FROM (SELECT DISTINCT patient_name, date_of_birth, gender FROM silver))),
+  ('gold_doctors', (SELECT count(*) FROM doctors)),
+  ('gold_appointments', (SELECT count(*) FROM facts)),
+  ('summary', 1),
+  ('warehouse_patients', (SELECT count(*) FROM published_patients)),
+  ('warehouse_doctors', (SELECT count(*) FROM doctors)),
+  ('warehouse_appointments', (SELECT count(*) FROM facts))) AS t(layer, row_count)"""
+)

@@ -212,3 +212,34 @@ UNION ALL
 SELECT appointment_id, 'doctor_id', CAST(doctor_id AS VARCHAR) FROM numbered
 WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM doctors)"""
 )
+
+WAREHOUSE_PUBLISH_SQL = with_silver(
+    """SELECT appointment_id, patient_id, doctor_id, appointment_datetime, substr(location, 1, 200) AS location,
+  substr(reason, 1, 200) AS reason, substr(notes, 1, 500) AS notes, follow_up
+FROM numbered"""
+)
+
+
+def _audit_sql() -> str:
+    sources = {
+        "patients": "(SELECT patient_id, patient_name, date_of_birth, gender FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY patient_id ORDER BY received_at, batch_file, line_no) AS rn FROM facts) WHERE rn = 1)",
+        "doctors": "doctors",
+        "appointments": "numbered",
+    }
+    parts = []
+    for table, columns in WAREHOUSE_TABLES.items():
+        for name, sql_type, is_key in columns:
+            n = text_limits(table).get(name)
+            over = f"count_if(length({name}) > {n})" if n else "CAST(0 AS BIGINT)"
+            longest = f"CAST(max(length({name})) AS INTEGER)" if n else "CAST(NULL AS INTEGER)"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{sql_type.lower()}' AS data_type, "
+                f"{'false' if is_key else 'true'} AS nullable, {'true' if is_key else 'false'} AS is_key, "
+                f"count_if({name} IS NULL) AS null_count, {over} AS over_length_count, {longest} AS max_length "
+                f"FROM {sources[table]}"
+            )
+    return with_silver("\nUNION ALL\n".join(parts))
+
+
+TABLE_CONTRACT_AUDIT_SQL = _audit_sql()

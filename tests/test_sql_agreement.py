@@ -1,9 +1,15 @@
 import pytest
 
-from carebeam.plans import bronze, dashboard, gold, ledger, reports, silver, visits, warehouse
+from carebeam.plans import bronze, dashboard, gold, ledger, medallion, reports, silver, visits, warehouse
 from tests.sql_agreement import assert_same
 
 CASES = [
+    ("gold_model", gold.gold_model, gold.GOLD_MODEL_SQL),
+    ("warehouse_publish", warehouse.warehouse_publish, warehouse.WAREHOUSE_PUBLISH_SQL),
+    ("table_contract_audit", warehouse.table_contract_audit, warehouse.TABLE_CONTRACT_AUDIT_SQL),
+    ("medallion_run", medallion.medallion_run, medallion.MEDALLION_RUN_SQL),
+    ("patient_age", dashboard.patient_age, dashboard.PATIENT_AGE_SQL),
+    ("age_histogram", dashboard.age_histogram, dashboard.AGE_HISTOGRAM_SQL),
     ("null_token_normalize", bronze.null_token_normalize, bronze.NULL_TOKEN_NORMALIZE_SQL),
     ("null_profile", bronze.feed_null_profile, bronze.NULL_PROFILE_SQL),
     ("stage_counts", ledger.stage_counts, ledger.STAGE_COUNTS_SQL),
