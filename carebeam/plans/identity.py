@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,25 +130,24 @@ def propensity_frame(silver: DataFrame) -> DataFrame:
     )
 
 
-def propensity_pipeline(reg: float) -> Pipeline:
-    """One-hot encoded specialty, reason and doctor plus age, into an L2-regularised logistic regression."""
+def feature_pipeline() -> Pipeline:
+    """One-hot encoded specialty, reason and doctor plus age, as one feature vector."""
     cats = ["specialty", "reason", "doctor_name"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_vec" for c in cats])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + ["age"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, assembler])
 
 
-def _fit_stored(pipeline: Pipeline, rows: DataFrame, spark: SparkSession) -> PipelineModel:
-    """Fit, store the model and load it back.
+def _fit_stored(reg: float, rows: DataFrame, spark: SparkSession) -> LogisticRegressionModel:
+    """Fit an L2-regularised logistic regression, store it and load it back.
 
     A loaded model carries no training summary, whose reference to the
     session would otherwise be serialised with every scoring task.
     """
     path = scratch_path(spark, "propensity-model")
-    pipeline.fit(rows).write().save(path)
-    return PipelineModel.load(path)
+    LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg).fit(rows).write().save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def accuracy(scored: DataFrame) -> float:
@@ -159,19 +158,24 @@ def accuracy(scored: DataFrame) -> float:
 def follow_up_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out visits with their follow-up label, predicted probability and prediction.
 
-    Doctors number in the hundreds, so the one-hot features are many and
-    sparse; the L2 strength is chosen by accuracy on the validation bucket,
-    then the model is refitted on training and validation rows together.
-    Fitting passes over the rows many times, so the feature frame is stored
-    once instead of re-deriving silver on every pass.
+    The encoders are fitted once on the training rows and the feature vectors
+    stored, so each candidate regression reads ready features. Doctors number
+    in the hundreds, so the one-hot features are many and sparse; the L2
+    strength is chosen by accuracy on the validation bucket, then the model is
+    refitted on training and validation rows together.
     """
-    frame = materialize(propensity_frame(silver_from_feed(spark, folder)), "propensity")
-    fit_rows = frame.where(~F.col("bucket").isin(HELD_OUT_BUCKET, VALIDATION_BUCKET))
-    validation = frame.where(F.col("bucket") == VALIDATION_BUCKET)
-    scores = {reg: accuracy(_fit_stored(propensity_pipeline(reg), fit_rows, spark).transform(validation)) for reg in REG_GRID}
+    frame = propensity_frame(silver_from_feed(spark, folder))
+    training = frame.where(~F.col("bucket").isin(HELD_OUT_BUCKET, VALIDATION_BUCKET))
+    encoders = feature_pipeline().fit(training)
+    features = materialize(
+        encoders.transform(frame).select("batch_file", "line_no", "features", "label", "bucket"), "propensity-features"
+    )
+    fit_rows = features.where(~F.col("bucket").isin(HELD_OUT_BUCKET, VALIDATION_BUCKET))
+    validation = features.where(F.col("bucket") == VALIDATION_BUCKET)
+    scores = {reg: accuracy(_fit_stored(reg, fit_rows, spark).transform(validation)) for reg in REG_GRID}
     best = max(REG_GRID, key=lambda reg: (scores[reg], reg))
-    model = _fit_stored(propensity_pipeline(best), frame.where(F.col("bucket") != HELD_OUT_BUCKET), spark)
-    scored = model.transform(frame.where(F.col("bucket") == HELD_OUT_BUCKET))
+    model = _fit_stored(best, features.where(F.col("bucket") != HELD_OUT_BUCKET), spark)
+    scored = model.transform(features.where(F.col("bucket") == HELD_OUT_BUCKET))
     return scored.select(
         "batch_file",
         "line_no",
