@@ -1,12 +1,24 @@
-"""Writing intermediate and layer tables to shared storage."""
+"""Writing intermediate and layer tables to shared storage.
+
+Nothing is ever deleted. A stored layer is a folder of versions: each write
+adds ``v=<time>-<id>`` beside the earlier ones, and readers take the latest
+version that finished (the one with a ``_SUCCESS`` marker). A rerun thus
+replaces what every reader sees, while the files of earlier runs stay where
+they are until the owner of the storage expires them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carebeam.session import scratch_path
 
+VERSION_PREFIX = "v="
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
@@ -19,8 +31,42 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_version(path: str) -> str:
+    """A fresh, time-ordered version folder under ``path``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(conf)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished write (``_SUCCESS`` marker) exists at ``path``."""
+    marker, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest finished version folder of a layer, or None."""
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(VERSION_PREFIX) and is_complete(spark, f"{path.rstrip('/')}/{name}"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
 def write_layer(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
-    """Overwrite a stored layer at ``path`` and return it read back.
+    """Store a new version of the layer at ``path`` and return it read back.
 
     With ``schema``, the frame is first checked against the declared schema
     and cast to it, so the files carry exactly the declared types.
@@ -30,24 +76,24 @@ def write_layer(df: DataFrame, path: str, schema: StructType | None = None) -> D
         if missing:
             raise ValueError(f"layer is missing columns {missing}")
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    df.write.mode("overwrite").parquet(path)
+    version = new_version(path)
+    df.write.mode("errorifexists").parquet(version)
     reader = df.sparkSession.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(version)
 
 
-def read_layer(spark, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored layer; a missing layer is an error."""
+def read_layer(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the latest version of a stored layer; a missing layer is an error."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no stored layer at {path}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(version)
 
 
-def has_table(spark, path: str) -> bool:
-    """True when a completed Parquet write exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
+def has_layer(spark: SparkSession, path: str) -> bool:
+    return latest_version(spark, path) is not None

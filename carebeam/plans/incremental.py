@@ -94,7 +94,7 @@ def load_step(feed: DataFrame, root: str, files: list[str]) -> None:
         term = F.col(f"c.{key}").eqNullSafe(F.col(f"k.{key}"))
         cond = term if cond is None else cond & term
     fresh = c.join(known, cond, "left_anti")
-    fresh.select(*[f.name for f in SILVER_SCHEMA.fields]).write.mode("overwrite").parquet(f"{root}/silver/chunk={chunk}")
+    fresh.select(*[f.name for f in SILVER_SCHEMA.fields]).write.mode("errorifexists").parquet(f"{root}/silver/chunk={chunk}")
 
     doctors = _committed(spark, root, "doctors", DOCTOR_SCHEMA)
     stored_fresh = spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/silver/chunk={chunk}")
@@ -108,7 +108,7 @@ def load_step(feed: DataFrame, root: str, files: list[str]) -> None:
     numbered = unseen.crossJoin(top).select(
         (F.col("top") + F.row_number().over(order)).cast("long").alias("doctor_id"), "doctor_name", "specialty"
     )
-    numbered.write.mode("overwrite").parquet(f"{root}/doctors/chunk={chunk}")
+    numbered.write.mode("errorifexists").parquet(f"{root}/doctors/chunk={chunk}")
 
     entries = (
         feed.join(F.broadcast(step_files), "batch_file")
@@ -116,7 +116,7 @@ def load_step(feed: DataFrame, root: str, files: list[str]) -> None:
         .agg(F.min("received_at").alias("received_at"))
         .withColumn("loaded_at", F.lit(ts).cast("timestamp_ntz"))
     )
-    entries.write.mode("overwrite").parquet(f"{root}/ledger/chunk={chunk}")
+    entries.write.mode("errorifexists").parquet(f"{root}/ledger/chunk={chunk}")
 
 
 def load_new_files(

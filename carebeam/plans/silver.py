@@ -17,7 +17,7 @@ from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import clean_text, is_null_token, strip_white_space
 from carebeam.operators.dedup import dropped_rows, keep_first
 from carebeam.operators.profile import value_counts
-from carebeam.operators.store import has_table, read_layer, write_layer
+from carebeam.operators.store import has_layer, read_layer, write_layer
 from carebeam.plans import sql_text
 from carebeam.plans.sql_text import with_silver
 from carebeam.plans.bronze import normalize_null_tokens, store_bronze, to_bronze
@@ -93,7 +93,7 @@ def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """
     feed = read_feed(spark, folder)
     path = f"{lake_dir(spark)}/silver_by_input/{input_fingerprint(feed)}"
-    if not has_table(spark, path):
+    if not has_layer(spark, path):
         write_layer(to_silver(to_bronze(feed)), path, SILVER_SCHEMA)
     return read_layer(spark, path, SILVER_SCHEMA)
 
@@ -202,9 +202,8 @@ def layer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, export it as CSV with a header, and return the files read back as text."""
     root = lake_dir(spark)
     silver = silver_clean(spark, folder)
-    path = silver_csv_path(root)
-    write_csv(silver, path)
-    return read_csv_text(spark, path, silver.columns)
+    version = write_csv(silver, silver_csv_path(root))
+    return read_csv_text(spark, version, silver.columns)
 
 
 # DuckDB statements stating what the jobs above return, for checking them.

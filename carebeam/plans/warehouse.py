@@ -4,9 +4,10 @@ Spark's file tables accept no primary or foreign keys, so the constraints are
 checked as Spark jobs before anything is written: if a key is null or
 repeated, or a fact points at a missing parent, the job fails and the target
 tables stay as they were. Then parents are written before the fact table,
-each by full refresh (``INSERT OVERWRITE``). Three tables cannot be replaced
-in one transaction; a failure between the writes leaves earlier tables new
-and later ones old, and a rerun repairs that.
+each by full refresh: the rows go to a new version folder and the catalog
+table is pointed at it. Three tables cannot be replaced in one transaction;
+a failure between the writes leaves earlier tables new and later ones old,
+and a rerun repairs that.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.keys import patient_key
+from carebeam.operators.store import new_version
 from carebeam.operators.checks import column_audit, key_violations, orphan_keys, union_all
 from carebeam.plans.gold import Gold, build_gold, published_patients
 from carebeam.plans.silver import silver_from_feed
@@ -109,14 +111,8 @@ def database_name(spark: SparkSession) -> str:
     return spark.conf.get(DATABASE_CONF, DEFAULT_DATABASE)
 
 
-def ensure_tables(spark: SparkSession, root: str, database: str) -> None:
-    """Create the database and the three typed tables when absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
-    for table, columns in WAREHOUSE_TABLES.items():
-        ddl = ", ".join(f"{name} {_ddl_type(t)}" + (" NOT NULL" if key else "") for name, t, key in columns)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({ddl}) USING parquet LOCATION '{root}/warehouse/{table}'"
-        )
+def _ddl(columns) -> str:
+    return ", ".join(f"{name} {_ddl_type(t)}" + (" NOT NULL" if key else "") for name, t, key in columns)
 
 
 def _ddl_type(sql_type: str) -> str:
@@ -130,7 +126,9 @@ class PublishCheckFailed(RuntimeError):
 def publish(published: Published, root: str, database: str | None = None) -> dict[str, DataFrame]:
     """Check keys, then replace the three warehouse tables, parents first.
 
-    Returns the published tables read from the catalog.
+    Each table's rows are written as a new version folder, then the catalog
+    table is created on it (first run) or pointed at it; earlier versions stay
+    on storage. Returns the published tables read from the catalog.
     """
     spark = published.appointments.sparkSession
     database = database or database_name(spark)
@@ -138,11 +136,17 @@ def publish(published: Published, root: str, database: str | None = None) -> dic
     problems = key_checks(tables).limit(5).collect() + orphan_checks(tables).limit(5).collect()
     if problems:
         raise PublishCheckFailed(f"warehouse not written; constraint violations: {problems}")
-    ensure_tables(spark, root, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     for table in ("patients", "doctors", "appointments"):
-        names = [c for c, _, _ in WAREHOUSE_TABLES[table]]
-        tables[table].select(*names).write.insertInto(f"{database}.{table}", overwrite=True)
-    spark.catalog.refreshTable(f"{database}.appointments")
+        columns = WAREHOUSE_TABLES[table]
+        version = new_version(f"{root}/warehouse/{table}")
+        tables[table].select(*[c for c, _, _ in columns]).write.mode("errorifexists").parquet(version)
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.sql(f"REFRESH TABLE {name}")
+        else:
+            spark.sql(f"CREATE TABLE {name} ({_ddl(columns)}) USING parquet LOCATION '{version}'")
     return {t: spark.table(f"{database}.{t}") for t in WAREHOUSE_TABLES}
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carebeam.operators.store import new_version
+
 SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MICRO_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 MICRO_COLUMNS = ("received_at", "ingestion_date")
@@ -44,9 +46,15 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with CSV part files, one header line in each."""
-    as_text(df).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a new version of the CSV export under ``path``; returns the version folder.
+
+    Each part file starts with one header line. The latest finished version
+    replaces earlier ones for readers (see ``operators.store``).
+    """
+    version = new_version(path)
+    as_text(df).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(version)
+    return version
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -4,10 +4,9 @@ Landed files are read by Spark's file source, whose checkpoint records which
 files each micro-batch took, so a restarted query resumes after the last
 committed batch.
 
-* ``start_bronze_stream``: each micro-batch drops copies of a delivered line,
-  skips files already recorded in the ledger by an earlier batch, and writes
-  its rows and ledger entries under its own batch id. A replayed batch
-  overwrites exactly its own output, so every row lands once.
+* ``start_bronze_stream``: delivered lines already seen (copies, redelivered
+  files) are dropped against keys kept in the state store, and the file sink
+  commits each micro-batch exactly once.
 * ``start_silver_stream``: rows are cleaned as in the batch silver layer,
   then aggregated by visit key in the state store, which keeps the first
   kept row of every visit for ever (repeats can arrive years later) and is
@@ -28,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carebeam.plans.bronze import to_bronze
 from carebeam.plans.silver import clean_records
 from carebeam.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SILVER_SCHEMA, SOURCE_ORDER, VISIT_KEY
+from carebeam.operators.store import VERSION_PREFIX, is_complete, read_layer
 from carebeam.session import run_timestamp
 
 BATCH_COLUMN = "micro_batch"
@@ -40,50 +40,42 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Rows written by batches before ``batch_id``; empty when nothing was written yet."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        stored = spark.read.schema(full).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], full)
-    return stored.where(F.col(BATCH_COLUMN) < batch_id)
-
-
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_file", T.StringType())])
-
-
 def start_bronze_stream(
     spark: SparkSession,
     landing: str,
     bronze_path: str,
-    ledger_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each landed file's rows to bronze once; files seen before add nothing."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.dropDuplicates(["batch_file", "line_no"])
-        seen = _earlier_batches(session, ledger_path, batch_id, LEDGER_SCHEMA).select("batch_file").distinct()
-        fresh = rows.join(seen, "batch_file", "left_anti")
-        bronze = to_bronze(fresh, run_timestamp())
-        bronze.write.mode("overwrite").parquet(f"{bronze_path}/{BATCH_COLUMN}={batch_id}")
-        fresh.select("batch_file").distinct().write.mode("overwrite").parquet(f"{ledger_path}/{BATCH_COLUMN}={batch_id}")
-
-    writer = read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(write_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
+    """Append each delivered line to bronze once; lines seen before, as in redelivered files, add nothing.
+
+    Seen (batch_file, line_no) keys live in the state store, partitioned by
+    key; the file sink records each committed micro-batch in its log, so a
+    replayed batch is never appended twice and readers see only committed
+    files.
+    """
+    arrivals = read_landing(spark, landing, files_per_batch)
+    bronze = to_bronze(arrivals, run_timestamp()).withColumn("ingestion_date", F.localtimestamp())
+    once = bronze.dropDuplicates(["batch_file", "line_no"])
+    writer = once.writeStream.format("parquet").option("path", bronze_path).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_bronze_stream_output(spark: SparkSession, bronze_path: str) -> DataFrame:
-    full = T.StructType(BRONZE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(bronze_path).drop(BATCH_COLUMN)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+
+
+def write_batch_once(df: DataFrame, folder: str) -> None:
+    """Write one micro-batch's rows to its own folder, unless a finished write is already there.
+
+    A micro-batch replayed after a restart finds its earlier, finished output
+    and adds nothing.
+    """
+    if not is_complete(df.sparkSession, folder):
+        df.write.mode("errorifexists").parquet(folder)
 
 
 ARRIVAL = "__arrival"
@@ -118,7 +110,7 @@ def start_silver_stream(
     def append_new(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col(f"first.{ARRIVAL}") == F.col("latest"))
         cols = [F.col(k) if k in VISIT_KEY else F.col(f"first.{k}").alias(k) for k in (f.name for f in SILVER_SCHEMA.fields)]
-        new.select(*cols).write.mode("overwrite").parquet(f"{silver_path}/{BATCH_COLUMN}={batch_id}")
+        write_batch_once(new.select(*cols), f"{silver_path}/{BATCH_COLUMN}={batch_id}")
 
     writer = kept.writeStream.outputMode("update").foreachBatch(append_new).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -146,9 +138,14 @@ def start_workload_stream(
     )
 
     def replace_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        write_batch_once(batch, f"{result_path}/{VERSION_PREFIX}{batch_id:012d}")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace_result)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def read_workload(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest result of the workload stream."""
+    return read_layer(spark, result_path)

@@ -132,3 +132,30 @@ def test_master_merges_are_idempotent(spark):
 
 def test_clean_records_keeps_every_row(spark):
     assert clean_records(to_bronze(feed_rows(spark, VISITS))).count() == len(VISITS)
+
+
+def test_publish_rerun_replaces_what_readers_see(spark, tmp_path):
+    gold = build_gold(silver_of(spark))
+    published = to_published(gold)
+    root = str(tmp_path / "lake2")
+    first = publish(published, root, database="test_wh2")
+    assert first["appointments"].count() == 4
+    smaller = Published(
+        patients=published.patients,
+        doctors=published.doctors,
+        appointments=published.appointments.where("appointment_id <= 2"),
+        raw=published.raw,
+    )
+    publish(smaller, root, database="test_wh2")
+    assert spark.table("test_wh2.appointments").count() == 2
+    versions = [p.name for p in (tmp_path / "lake2" / "warehouse" / "appointments").iterdir()]
+    assert len([v for v in versions if v.startswith("v=")]) == 2
+
+
+def test_stored_layer_reads_latest_version(spark, tmp_path):
+    from carebeam.operators.store import read_layer, write_layer
+
+    path = str(tmp_path / "layer")
+    write_layer(spark.range(3), path)
+    write_layer(spark.range(5), path)
+    assert read_layer(spark, path).count() == 5
