@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carebeam.functions.dates import with_parsed_dates
 from carebeam.plans.silver import parsed_date_values
-from tests.reference_dates import parse
+from tests.plain_dates import parse
 
 D = dt.datetime
 
@@ -68,7 +68,7 @@ def test_grammar_cases(spark):
         assert got[text] == expected, text
 
 
-def test_reference_agrees_on_cases():
+def test_plain_reading_agrees_on_cases():
     for text, expected in CASES:
         assert parse(text) == expected, text
 
@@ -93,7 +93,7 @@ def test_filter_after_parse_keeps_rows(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_every_delivered_date_matches_reference(spark, data_dir, scale):
+def test_every_delivered_date_matches_plain_reading(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     rows = parsed_date_values(spark, folder).collect()
     assert rows
