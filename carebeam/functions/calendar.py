@@ -61,3 +61,11 @@ def visit_duration_minutes(key: Column, seed: int = 42) -> Column:
 
 def add_minutes(ts: Column, minutes: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, ts)
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, whatever the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)

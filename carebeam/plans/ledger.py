@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carebeam.functions.calendar import epoch_micros
 from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import null_if_token
 from carebeam.plans.gold import attach_keys, dim_doctors
@@ -77,9 +78,7 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_feed(spark, folder).dropDuplicates(["batch_file", "line_no"])
     feed = feed.withColumn("appointment_text", null_if_token(F.col("appointment_datetime")))
     parsed = with_parsed_dates(feed, {"appointment_at": "appointment_text"}).where(F.col("appointment_at").isNotNull())
-    lag_micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("appointment_at").cast("timestamp")
-    )
+    lag_micros = epoch_micros(F.col("received_at")) - epoch_micros(F.col("appointment_at"))
     lagged = parsed.withColumn("lag_us", lag_micros)
     per_file = lagged.groupBy("batch_file").agg(
         F.count(F.lit(1)).alias("dated_rows"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carebeam.functions.calendar import age_in_full_years, month_label
+from carebeam.functions.calendar import age_in_full_years, epoch_micros, month_label
 from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.sequence import next_distinct, with_previous
 from carebeam.operators.shares import top_per_group
@@ -88,7 +88,7 @@ def follow_up_return_within_30d(spark: SparkSession, folder: str) -> DataFrame:
     window per patient; flagged facts then look up their own pair.
     """
     facts = dated(facts_for_reports(spark, folder))
-    timed = facts.withColumn("t", F.unix_micros(F.col("appointment_datetime").cast("timestamp")))
+    timed = facts.withColumn("t", epoch_micros(F.col("appointment_datetime")))
     following = next_distinct(timed.select("patient_id", "t"), "patient_id", "t", "next_t")
     flagged = timed.where(F.col("follow_up")).join(following, ["patient_id", "t"], "left")
     returned = F.col("next_t").isNotNull() & ((F.col("next_t") - F.col("t")) <= RETURN_WINDOW_SECONDS * 1_000_000)
@@ -106,7 +106,7 @@ def repeat_visit_gaps(spark: SparkSession, folder: str) -> DataFrame:
     with a very large number of visits is spread over many tasks.
     """
     facts = dated(facts_for_reports(spark, folder))
-    secs = F.unix_micros(F.col("appointment_datetime").cast("timestamp")) / 1_000_000
+    secs = epoch_micros(F.col("appointment_datetime")) / 1_000_000
     timed = facts.select("patient_id", "appointment_datetime", secs.alias("s"))
     gaps = with_previous(timed, "patient_id", "s", "prev_s").withColumn("gap", F.col("s") - F.col("prev_s"))
     agg = gaps.groupBy("patient_id").agg(
