@@ -99,3 +99,43 @@ def test_every_delivered_date_matches_plain_reading(spark, data_dir, scale):
     assert rows
     mismatches = [(r.column_name, r.raw_value, r.parsed, parse(r.raw_value)) for r in rows if r.parsed != parse(r.raw_value)]
     assert mismatches == []
+
+
+def _render(ts: dt.datetime, shape: int) -> str:
+    months = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+    m = months[ts.month - 1]
+    h12 = ts.hour % 12 or 12
+    ap = "AM" if ts.hour < 12 else "PM"
+    suffix = "th" if 11 <= ts.day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(ts.day % 10, "th")
+    shapes = [
+        f"{ts:%Y/%m/%d}",
+        f"{ts:%Y-%m-%d %H:%M:%S}",
+        f"{ts:%Y.%m.%d} {h12:02d}:{ts:%M} {ap}",
+        f"{ts:%d-%m-%Y %H:%M}",
+        f"{ts:%d.%m.%Y %H:%M}",
+        f"{ts.day} {m[:3]} {ts.year} {h12}:{ts:%M} {ap}",
+        f"{ts.day}{suffix} {m} {ts.year} {ts:%H:%M}",
+        f"{m} {ts.day}, {ts.year} {h12}:{ts:%M} {ap}",
+        f"{ts:%d}-{m[:3]}-{ts.year}",
+        f"{ts:%m/%d/%Y %I:%M %p}",
+    ]
+    return shapes[shape]
+
+
+def test_random_timestamps_round_trip_through_every_shape(spark):
+    import random
+
+    rng = random.Random(20240101)
+    cases = []
+    for _ in range(400):
+        ts = dt.datetime(rng.randint(1930, 2030), rng.randint(1, 12), rng.randint(1, 28), rng.randint(0, 23), rng.choice([0, 15, 30, 45]))
+        shape = rng.randrange(10)
+        if shape in (0, 8):
+            ts = ts.replace(hour=0, minute=0)
+        if shape == 9 and ts.day <= 12:
+            # Month-first text with a day of 12 or less reads day-first by rule.
+            ts = ts.replace(day=ts.day + 12)
+        cases.append((_render(ts, shape), ts))
+    got = parse_all(spark, [c for c, _ in cases])
+    wrong = [(text, want, got[text]) for text, want in cases if got[text] != want]
+    assert wrong == []
