@@ -159,3 +159,22 @@ def test_stored_layer_reads_latest_version(spark, tmp_path):
     write_layer(spark.range(3), path)
     write_layer(spark.range(5), path)
     assert read_layer(spark, path).count() == 5
+
+
+def test_ids_and_reports_do_not_depend_on_partitioning(spark, data_dir):
+    from carebeam.plans.reports import follow_up_rates
+    from carebeam.sources.tables import read_feed
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            silver = to_silver(to_bronze(read_feed(spark, f"{data_dir}/sf0.001")))
+            gold = build_gold(silver)
+            ids = sorted(tuple(r) for r in gold.numbered.select("batch_file", "line_no", "appointment_id", "doctor_id").collect())
+            rates = sorted(tuple(r) for r in follow_up_rates(gold.keyed, ["specialty"]).collect())
+            results.append((ids, rates))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
