@@ -173,7 +173,7 @@ def test_ids_and_reports_do_not_depend_on_partitioning(spark, data_dir):
             silver = to_silver(to_bronze(read_feed(spark, f"{data_dir}/sf0.001")))
             gold = build_gold(silver)
             ids = sorted(tuple(r) for r in gold.numbered.select("batch_file", "line_no", "appointment_id", "doctor_id").collect())
-            rates = sorted(tuple(r) for r in follow_up_rates(gold.keyed, ["specialty"]).collect())
+            rates = sorted((tuple(r) for r in follow_up_rates(gold.keyed, ["specialty"]).collect()), key=lambda t: (t[0] is None, t[0] or ""))
             results.append((ids, rates))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
