@@ -28,6 +28,10 @@ from carebeam.sources.tables import input_fingerprint, read_feed
 
 DATE_FIELDS = {"date_of_birth": "patient_dob", "appointment_datetime": "appointment_datetime"}
 
+# Part of the key of stored silver copies; raise it whenever cleaning rules
+# change, so copies made under older rules are no longer read.
+CLEANING_RULES_VERSION = 1
+
 
 def clean_records(
     bronze: DataFrame,
@@ -87,12 +91,12 @@ def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Silver of the landed feed, as reports read it: stored once per input.
 
     The first job over an input stores its silver under the lake, keyed by a
-    fingerprint of the input files; later jobs over the same files read that
-    copy instead of cleaning the raw text again. Changed files give a new
-    fingerprint and a new copy.
+    fingerprint of the input files and the version of the cleaning rules;
+    later jobs over the same files read that copy instead of cleaning the raw
+    text again. Changed files or rules give a new key and a new copy.
     """
     feed = read_feed(spark, folder)
-    path = f"{lake_dir(spark)}/silver_by_input/{input_fingerprint(feed)}"
+    path = f"{lake_dir(spark)}/silver_by_input/rules{CLEANING_RULES_VERSION}-{input_fingerprint(feed)}"
     if not has_layer(spark, path):
         write_layer(to_silver(to_bronze(feed)), path, SILVER_SCHEMA)
     return read_layer(spark, path, SILVER_SCHEMA)
