@@ -3,6 +3,9 @@ queryable bronze, silver, gold and warehouse tables, and the reports built on th
 
 Every step is a DataFrame transformation built from Spark's own expressions, so
 Catalyst plans it and the work is partitioned across the cluster.
-"""
 
-__all__ = ["session"]
+Modules: ``functions`` (column expressions), ``operators`` (generic DataFrame
+operators), ``sources`` (readers and writers), ``plans`` (the layers, jobs and
+reports), ``streaming`` (Structured Streaming jobs), ``schemas`` and
+``session``.
+"""
