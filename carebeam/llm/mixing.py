@@ -156,11 +156,13 @@ def mix_sources(
         .when(place < cut, F.col("size"))
         .otherwise(F.least("size", "cut_words"))
     )
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     return (
-        _keyed(docs, seed)
+        _keyed(rows, seed)
+        .drop("text")
         .join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
         .withColumn("taken", (F.col("repeats") * F.col("size") + rest).cast("long"))
-        .select(*docs.columns, *added)
+        .select("row.*", *added)
     )
 
 

@@ -123,13 +123,14 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
         _blocks(wanted, QUERY_BLOCK, pivots)
         .toDF("q_ids", "q_vectors", "q_far", "q_width")
         .crossJoin(_blocks(found, CANDIDATE_BLOCK, pivots))
-        .where("q_width = width")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 width = row["width"]
+                if row["q_width"] != width:
+                    continue
                 q_ids, ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
                 vectors = np.frombuffer(row["vectors"], np.int64).reshape(-1, width)
                 wanted = np.frombuffer(row["q_vectors"], np.int64).reshape(-1, width)

@@ -31,7 +31,7 @@ def test_targets_follow_capped_shares(spark, sizes):
 def documents(spark):
     rows = [(i, " ".join(["w"] * (i % 7)), f"s{i % 4}", "x") for i in range(400)]
     rows += [(1000, None, "s0", "x"), (1001, "lone words here", None, "x"), (1002, "again and again", "s1", "x")] + [(1002, "again and again", "s1", "x")] * 2
-    return spark.createDataFrame(rows, "doc_id long, text string, source string, target string")
+    return spark.createDataFrame(rows, "doc_id long, text string, source string, mix_key string")
 
 
 def test_each_source_meets_its_target_and_reruns_agree(spark):
@@ -39,7 +39,7 @@ def test_each_source_meets_its_target_and_reruns_agree(spark):
     first = mix_sources(docs).collect()
     again = mix_sources(docs.repartition(7)).collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
-    assert len(first) == docs.count()
+    assert len(first) == docs.count() and {r.mix_key for r in first} == {"x"}
     taken = {}
     for r in first:
         assert 0 <= r.taken <= 3 * r.size
