@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.llm.components import connected_components
-from carebeam.llm.shared_keys import HELD, gram_hashes, held_keys, key_hashes
+from carebeam.llm.shared_keys import HELD, among, gram_hashes, held_keys, key_hashes
 from carebeam.llm.texts import as_bytes, record_batch, words
 from carebeam.operators.store import materialize
 from carebeam.sources.tables import read_table
@@ -68,29 +68,37 @@ class PrefixTree:
     """Sets of ranked elements, sharing the nodes of their common beginnings.
 
     Nodes are kept level by level. A node stands for a stretch of elements and
-    knows the smallest and largest size of the sets below it.
+    knows the smallest size and the longest path of the sets below it.
     """
 
-    def __init__(self, sets: list[np.ndarray], similar: int = SIMILAR) -> None:
-        self.similar = similar
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-        rows = [sets[i] for i in order]
-        sizes = np.array([len(r) for r in rows])
+    def __init__(self, paths: list[np.ndarray], sizes: np.ndarray, elements: int, similar: int = SIMILAR) -> None:
+        """``paths`` are the sets' ranked elements below ``elements``; ``sizes`` count all."""
+        self.similar, self.sizes = similar, sizes
+        order = sorted(range(len(paths)), key=lambda i: paths[i].astype(">u4").tobytes())
+        rows = [paths[i] for i in order]
+        totals = sizes[order]
+        lengths = np.array([len(r) for r in rows])
         common = np.zeros(len(rows) + 1, np.int64)
         for i in range(1, len(rows)):
-            n = min(sizes[i - 1], sizes[i])
+            n = min(lengths[i - 1], lengths[i])
             differ = rows[i - 1][:n] != rows[i][:n]
             common[i] = differ.argmax() if differ.any() else n
-        self.levels = []
+        # Marks of the elements looked for; the last one stands for none.
+        self.inside = np.zeros(elements + 1, np.int32)
+        self.found = np.zeros(len(rows), bool)
+        self.place, self.depth = np.zeros((2, len(rows)), np.int64)
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        self.open: list[np.ndarray] = []
         waiting = [(0, len(rows), 0, 0)]
         while waiting:
             parts, nodes, below = [], [], []
             for at, (low, high, depth, parent) in enumerate(waiting):
-                end = int(sizes[low] if high - low == 1 else common[low + 1 : high].min())
-                parts.append(np.append(rows[low][depth:end], np.int64(-1)))
-                leaf = order[low] if sizes[low] == end else -1
+                end = int(lengths[low] if high - low == 1 else common[low + 1 : high].min())
+                parts.append(rows[low][depth:end] if end > depth else np.array([elements]))
+                # Equal paths differ in elements of their own, so each gets a leaf.
+                leaf = order[low] if lengths[low] == end else -1
                 last = int(rows[low][end - 1]) if end else -1
-                nodes.append((parent, end, last, sizes[low:high].min(), sizes[low:high].max(), leaf))
+                nodes.append((parent, end, last, totals[low:high].min(), lengths[low:high].max(), leaf))
                 first = low + (leaf >= 0)
                 if first < high:
                     cuts = first + 1 + np.flatnonzero(common[first + 1 : high] == end)
@@ -98,52 +106,81 @@ class PrefixTree:
                     below += [(x, y, end, at) for x, y in zip(edges, edges[1:])]
             starts = np.cumsum([0, *map(len, parts[:-1])])
             self.levels.append((np.concatenate(parts), starts, *np.array(nodes, np.int64).T))
+            self.open.append(np.array([high - low for low, high, _, _ in waiting]))
+            leaves = self.levels[-1][-1]
+            self.place[leaves[leaves >= 0]] = np.flatnonzero(leaves >= 0)
+            self.depth[leaves[leaves >= 0]] = len(self.levels) - 1
             waiting = below
 
-    def similar_to(self, members: np.ndarray, elements: int) -> np.ndarray:
-        """Numbers of the sets similar to the one holding ``members``."""
-        inside = np.zeros(elements + 1, np.int64)
-        inside[members] = 1
-        upto = np.cumsum(inside)
-        size, found = len(members), []
+    def leave_out(self, leaf: int) -> None:
+        """Stop finding a set; branches without sets left to find are never entered again."""
+        self.found[leaf] = True
+        at = self.place[leaf]
+        for level in range(self.depth[leaf], -1, -1):
+            self.open[level][at] -= 1
+            at = self.levels[level][2][at]
+
+    def similar_to(self, members: np.ndarray, size: int) -> np.ndarray:
+        """Numbers of the sets still to find that are similar to a set of ``size``.
+
+        ``members`` are its elements that other sets have too.
+        """
+        self.inside[members] = 1
+        upto = np.concatenate([[0], np.cumsum(self.inside)])
+        near = [np.zeros(0, np.int64)]
+        enough = lambda shared, other: (100 + self.similar) * shared >= self.similar * (size + other)
         above, alive = np.zeros(1, np.int64), np.ones(1, bool)
-        for path, starts, parent, end, last, shortest, longest, leaf in self.levels:
-            alive = alive[parent]
-            if not alive.any():
+        for (path, starts, parent, end, last, shortest, longest, leaf), left in zip(self.levels, self.open):
+            at = np.flatnonzero(alive[parent] & (left > 0))
+            if not len(at):
                 break
-            overlap = above[parent] + np.add.reduceat(inside[path], starts)
-            rest = np.minimum(size - np.where(last >= 0, upto[last], 0), longest - end)
-            enough = lambda shared, other: (100 + self.similar) * shared >= self.similar * (size + other)
-            hits = alive & (leaf >= 0)
-            found.append(leaf[hits & enough(overlap, end)])
-            alive = alive & enough(overlap + rest, shortest)
-            above = overlap
-        return np.concatenate(found)
+            lengths = np.append(starts[1:], len(path))[at] - starts[at]
+            total = int(lengths.sum())
+            if 6 * total > len(path):
+                own = np.add.reduceat(self.inside[path], starts)[at]
+            else:
+                begins = np.cumsum(lengths) - lengths
+                own = np.add.reduceat(self.inside[path[np.arange(total) + np.repeat(starts[at] - begins, lengths)]], begins)
+            overlap = above[parent[at]] + own
+            hits = leaf[at][(leaf[at] >= 0) & enough(overlap, self.sizes[leaf[at]])]
+            near.append(hits[~self.found[hits]])
+            rest = np.minimum(len(members) - upto[last[at] + 1], longest[at] - end[at])
+            above, alive = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
+            above[at], alive[at] = overlap, enough(overlap + rest, shortest[at])
+        self.inside[members] = 0
+        return np.concatenate(near)
 
 
 def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
-    """For each set the smallest id that its links lead to."""
-    sizes = [len(s) for s in sets]
+    """For each set the smallest id that its links lead to.
+
+    Groups are explored set by set; each search looks only for sets not yet
+    reached, so a dense group costs little more than its number of sets.
+    """
+    sizes = np.array([len(s) for s in sets])
     values, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
+    # Elements of a single set count in its size only; ranks put them last.
+    repeated = int((counts > 1).sum())
     ranked = [np.sort(part) for part in np.split(rank[inverse], np.cumsum(sizes)[:-1])]
-    tree = PrefixTree(ranked, similar)
-    group = list(range(len(sets)))
-
-    def top(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    for i, members in enumerate(ranked):
-        for j in tree.similar_to(members, len(values)).tolist():
-            a, b = top(i), top(j)
-            if a != b:
-                low, high = (a, b) if ids[a] < ids[b] else (b, a)
-                group[high] = low
-    return ids[[top(i) for i in range(len(sets))]]
+    ranked = [part[: np.searchsorted(part, repeated)] for part in ranked]
+    tree = PrefixTree(ranked, sizes, repeated, similar)
+    group = np.full(len(sets), -1, np.int64)
+    for first in np.argsort(ids, kind="stable").tolist():
+        if group[first] >= 0:
+            continue
+        group[first] = ids[first]
+        tree.leave_out(first)
+        waiting = [first]
+        while waiting:
+            i = waiting.pop()
+            near = tree.similar_to(ranked[i], int(sizes[i])).tolist()
+            for j in near:
+                group[j] = ids[first]
+                tree.leave_out(j)
+            waiting += near
+    return group
 
 
 SETS = pa.schema(
@@ -213,7 +250,7 @@ def _blocks(classes: DataFrame, similar: int) -> DataFrame:
         for batch in batches:
             for class_id, shingles, single in zip(*(c.to_pylist() for c in batch.columns)):
                 found = np.frombuffer(shingles, np.uint64)
-                late = np.isin(found, frequent.value)
+                late = among(found, frequent.value)
                 first = np.concatenate([found[~late], found[late]])[: len(found) - -(-similar * len(found) // 100) + 1]
                 first = np.setdiff1d(first, np.frombuffer(single, np.uint64), assume_unique=True)
                 yield record_batch(schema, first.view(np.int64), np.full(len(first), class_id))

@@ -47,6 +47,13 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return grams ^ (grams >> np.uint64(29))
 
 
+def among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which of ``keys`` are in the sorted array ``listed``."""
+    if not len(listed):
+        return np.zeros(len(keys), bool)
+    return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
+
+
 def _groups(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (key, owner) pairs in order, each key's first place and its number of owners."""
     order = np.lexsort((owners, keys))
