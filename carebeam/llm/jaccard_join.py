@@ -39,7 +39,7 @@ LOOKED_UP, SMALL_SET = 0.3, 40
 # Shingles taken last when choosing keys. Any list gives the same result.
 FREQUENT_SHINGLES = 1 << 16
 # Shingles per tile of a large block: what one task holds.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 200_000
 
 
 def shingle_set(text: bytes | None, shingle: int = SHINGLE) -> np.ndarray:
@@ -151,9 +151,12 @@ class PrefixTree:
         return np.concatenate(near)
 
 
-def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
+def linked_groups(
+    ids: np.ndarray, sets: list[np.ndarray], similar: int = SIMILAR, side: np.ndarray | None = None
+) -> np.ndarray:
     """For each set the smallest id that its links lead to.
 
+    With ``side`` (0 or 1 for each set) only links between the sides count.
     Groups are explored set by set; each search looks only for sets not yet
     reached, so a dense group costs little more than its number of sets.
     """
@@ -165,21 +168,27 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], similar: int = SIMILA
     repeated = int((counts > 1).sum())
     ranked = [np.sort(part) for part in np.split(rank[inverse], np.cumsum(sizes)[:-1])]
     ranked = [part[: np.searchsorted(part, repeated)] for part in ranked]
-    tree = PrefixTree(ranked, sizes, repeated, similar)
+    parts = [np.arange(len(sets))] if side is None else [np.flatnonzero(side == x) for x in (0, 1)]
+    trees = [PrefixTree([ranked[i] for i in part], sizes[part], repeated, similar) for part in parts]
+    own = np.zeros(len(sets), np.int64) if side is None else side
+    place = np.zeros(len(sets), np.int64)
+    for part in parts:
+        place[part] = np.arange(len(part))
     group = np.full(len(sets), -1, np.int64)
     for first in np.argsort(ids, kind="stable").tolist():
         if group[first] >= 0:
             continue
-        group[first] = ids[first]
-        tree.leave_out(first)
         waiting = [first]
+        group[first] = ids[first]
+        trees[own[first]].leave_out(place[first])
         while waiting:
             i = waiting.pop()
-            near = tree.similar_to(ranked[i], int(sizes[i])).tolist()
-            for j in near:
-                group[j] = ids[first]
-                tree.leave_out(j)
-            waiting += near
+            other = len(trees) - 1 - own[i]
+            near = trees[other].similar_to(ranked[i], int(sizes[i]))
+            for j in near.tolist():
+                trees[other].leave_out(j)
+            group[parts[other][near]] = ids[first]
+            waiting += parts[other][near].tolist()
     return group
 
 
@@ -273,13 +282,22 @@ def _links(classes: DataFrame, similar: int) -> DataFrame:
         members.join(tiles, "component")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "class", "shingles")
+        .select(
+            "component",
+            F.least("own", "other").alias("i"),
+            F.greatest("own", "other").alias("j"),
+            (F.col("own") > F.col("other")).cast("int").alias("side"),
+            "class",
+            "shingles",
+        )
     )
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def join(table: pa.Table) -> pa.Table:
         ids = table.column("class").to_numpy()
-        groups = linked_groups(ids, [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], similar)
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        side = None if table.column("i")[0] == table.column("j")[0] else table.column("side").to_numpy()
+        groups = ids if side is not None and len(set(side.tolist())) == 1 else linked_groups(ids, sets, similar, side)
         return pa.table([groups, ids], schema=schema)
 
     return placed.groupBy("component", "i", "j").applyInArrow(join, "a long, b long").where("a != b")
