@@ -14,12 +14,13 @@ MISSING_TIMESTAMP = "NaT"
 def patient_key(name: Column, birth: Column) -> Column:
     """Lower-case hex MD5 of ``name + '_' + birth as 'yyyy-MM-dd HH:mm:ss'``.
 
-    It identifies a patient; it is not anonymisation, since it is unsalted
+    A zone-free timestamp is written as it is, whatever the session's time
+    zone. It identifies a patient; it is not anonymisation, since it is unsalted
     and is stored beside the name.
     """
     text = F.concat(
         F.coalesce(name, F.lit(MISSING_NAME)),
         F.lit("_"),
-        F.coalesce(F.date_format(birth, "yyyy-MM-dd HH:mm:ss"), F.lit(MISSING_TIMESTAMP)),
+        F.coalesce(F.substring(birth.cast("timestamp_ntz").cast("string"), 1, 19), F.lit(MISSING_TIMESTAMP)),
     )
     return F.md5(text)

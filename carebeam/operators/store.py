@@ -44,6 +44,15 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
+def move_folder(spark: SparkSession, made: str, final: str) -> None:
+    """Give a finished folder its final name, in one step of the file system."""
+    source, fs = _fs(spark, made)
+    target, _ = _fs(spark, final)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {made} to {final}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a finished write (``_SUCCESS`` marker) exists at ``path``."""
     marker, fs = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")

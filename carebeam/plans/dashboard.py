@@ -24,9 +24,13 @@ HOURS = list(range(24))
 
 
 def with_visit_interval(facts: DataFrame, seed: int = 42) -> DataFrame:
-    """start_time, duration_minutes and end_time of each fact, keyed by appointment_id."""
+    """start_time, duration_minutes and end_time of each fact.
+
+    The invented duration depends on patient and start only, so it stays the
+    same when other appointments arrive.
+    """
     start = F.col("appointment_datetime")
-    minutes = F.when(start.isNotNull(), visit_duration_minutes(F.col("appointment_id"), seed))
+    minutes = F.when(start.isNotNull(), visit_duration_minutes(F.concat_ws("|", "patient_id", start.cast("string")), seed))
     return facts.withColumns(
         {
             "start_time": start,

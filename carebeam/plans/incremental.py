@@ -119,24 +119,16 @@ def load_step(feed: DataFrame, root: str, files: list[str]) -> None:
     entries.write.mode("errorifexists").parquet(f"{root}/ledger/chunk={chunk}")
 
 
-def load_new_files(
-    feed: DataFrame,
-    root: str,
-    files_per_step: int = FILES_PER_STEP,
-    max_steps: int | None = None,
-) -> DataFrame:
+def load_new_files(feed: DataFrame, root: str, files_per_step: int = FILES_PER_STEP) -> DataFrame:
     """Load pending files in arrival order, ``files_per_step`` at a time; returns the stored silver.
 
-    ``max_steps`` stops early (as a stop would); a later call resumes.
-    The list of pending files has one row per delivered file, small enough
+    A run that stopped between steps is resumed by the next call. The list of pending files has one row per delivered file, small enough
     to bring to the driver to cut into steps.
     """
     spark = feed.sparkSession
     pending = pending_files(feed, read_ledger(spark, root)).orderBy("received_at", "batch_file")
     names = [r.batch_file for r in pending.select("batch_file").collect()]
     steps = [names[i : i + files_per_step] for i in range(0, len(names), files_per_step)]
-    if max_steps is not None:
-        steps = steps[:max_steps]
     for files in steps:
         load_step(feed, root, files)
     return read_loaded_silver(spark, root)

@@ -8,8 +8,8 @@
   run doctor_id; stored ids never change.
 
 Both merges are idempotent: a second run with the same feed changes nothing.
-The merged master is written under the lake as a new table, replacing the
-earlier merged copy.
+The merged master is stored under the lake, and the next run over the same
+landed master goes on from it, so load times and new ids stay as they were.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carebeam.operators.store import write_layer
+from carebeam.operators.store import has_layer, read_layer, write_layer
 from carebeam.functions.keys import patient_key
 from carebeam.plans.gold import build_gold, published_patients
 from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.warehouse import cut_text
 from carebeam.session import lake_dir, run_timestamp
-from carebeam.sources.tables import read_doctor_master, read_patient_master
+from carebeam.sources.tables import input_fingerprint, read_doctor_master, read_patient_master
 
 PATIENT_MASTER_COLUMNS = (
     "patient_id",
@@ -86,17 +86,24 @@ def master_path(root: str, name: str) -> str:
     return f"{root}/masters/{name}"
 
 
+def current_master(landed: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The newest merged copy of a landed master, or the landed one, and where copies go."""
+    spark = landed.sparkSession
+    path = f"{master_path(lake_dir(spark), name)}/{input_fingerprint(landed)}"
+    return (read_layer(spark, path) if has_layer(spark, path) else landed), path
+
+
 def patient_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge this run's published patients into the patient master and store the result."""
     silver = silver_from_feed(spark, folder)
     keyed = silver.withColumn("patient_id", patient_key(F.col("patient_name"), F.col("date_of_birth")))
     published = cut_text(published_patients(keyed), "patients")
-    merged = merge_patients(read_patient_master(spark, folder), published, run_timestamp())
-    return write_layer(merged, master_path(lake_dir(spark), "patient_master"))
+    master, path = current_master(read_patient_master(spark, folder), "patient_master")
+    return write_layer(merge_patients(master, published, run_timestamp()), path)
 
 
 def doctor_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add doctors first seen in this feed to the doctor master and store the result."""
     doctors = build_gold(silver_from_feed(spark, folder), numbered=False).doctors
-    merged = merge_doctors(read_doctor_master(spark, folder), doctors, run_timestamp())
-    return write_layer(merged, master_path(lake_dir(spark), "doctor_master"))
+    master, path = current_master(read_doctor_master(spark, folder), "doctor_master")
+    return write_layer(merge_doctors(master, doctors, run_timestamp()), path)

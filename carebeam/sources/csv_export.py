@@ -35,7 +35,12 @@ def as_text(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+        if isinstance(f.dataType, T.TimestampNTZType):
+            # The plain text form does not pass through the session's time zone.
+            text = c.cast("string")
+            micros = F.rpad(F.concat(text, F.when(F.length(text) == 19, ".").otherwise("")), 26, "0")
+            c = micros if f.name in MICRO_COLUMNS else F.substring(text, 1, 19)
+        elif isinstance(f.dataType, T.TimestampType):
             fmt = MICRO_FORMAT if f.name in MICRO_COLUMNS else SECOND_FORMAT
             c = F.date_format(c, fmt)
         elif isinstance(f.dataType, T.BooleanType):

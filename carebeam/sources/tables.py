@@ -21,23 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# A landed table smaller than this, in fewer files than the session has
-# cores, is spread over the cores after the scan.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a file scan, from the file system's listing."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
 def input_fingerprint(df: DataFrame) -> str:
     """A digest of the paths, sizes and modification times of the files behind a scan.
 
@@ -55,31 +38,14 @@ def input_fingerprint(df: DataFrame) -> str:
     return hashlib.md5("\n".join(parts).encode("utf-8")).hexdigest()
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a small landed table over the session's cores.
-
-    Record cleaning is CPU-bound per row. A large feed arrives in many files
-    and row groups, which Spark already reads in parallel, and is left alone.
-    A small table landed as a few files may hold a single row group, which
-    one task would read and clean alone; one round-robin shuffle of that
-    small input spreads the cleaning over every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() > 4 * cores:
-        return df
-    if len(df.inputFiles()) < cores and input_bytes(df) < SMALL_INPUT_BYTES:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered appointment records, one row per CSV record (copies included)."""
-    return spread_small_scan(spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "appointment_feed")))
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "appointment_feed"))
 
 
 def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Physical lines of delivered CSV text files."""
-    return spread_small_scan(read_table(spark, folder, "feed_lines"))
+    return read_table(spark, folder, "feed_lines")
 
 
 def read_patient_master(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,11 +28,12 @@ FIELD_COUNT = len(RECORD_FIELDS)
 DATE_FIELD = 3  # zero-based position of the appointment date-time field
 
 # A comma followed by an even number of double quotes up to the end of text.
-_COMMA_BEFORE_EVEN_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive repeats never backtrack, so any number of quotes is safe.
+_COMMA_BEFORE_EVEN_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def drop_carriage_return(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_outside_quotes(line: Column) -> Column:
@@ -63,13 +64,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def is_date_comma(fields: Column, count: Column) -> Column:
     """Eleven fields whose fifth field, trimmed, starts with four digits."""
-    return (count == FIELD_COUNT + 1) & strip_white_space(F.get(fields, DATE_FIELD + 1)).rlike(r"^\d{4}")
+    return (count == FIELD_COUNT + 1) & strip_white_space(unquote(F.get(fields, DATE_FIELD + 1))).rlike(r"^\d{4}")
 
 
 def repaired_fields(fields: Column) -> Column:
-    """The ten raw fields with fields four and five joined by one space."""
+    """The ten raw fields with fields four and five, unquoted, joined by one space."""
     head = F.slice(fields, 1, DATE_FIELD)
-    joined = F.array(F.concat(F.get(fields, DATE_FIELD), F.lit(" "), F.get(fields, DATE_FIELD + 1)))
+    halves = [unquote(F.get(fields, DATE_FIELD)), unquote(F.get(fields, DATE_FIELD + 1))]
+    joined = F.array(F.concat(halves[0], F.lit(" "), halves[1]))
     tail = F.slice(fields, DATE_FIELD + 3, FIELD_COUNT + 1)
     return F.concat(head, joined, tail)
 

@@ -19,6 +19,8 @@ committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carebeam.plans.bronze import to_bronze
 from carebeam.plans.silver import clean_records
 from carebeam.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SILVER_SCHEMA, SOURCE_ORDER, VISIT_KEY
-from carebeam.operators.store import VERSION_PREFIX, is_complete, read_layer
+from carebeam.operators.store import VERSION_PREFIX, is_complete, move_folder, read_layer
 from carebeam.session import run_timestamp
 
 BATCH_COLUMN = "micro_batch"
@@ -71,11 +73,16 @@ def read_bronze_stream_output(spark: SparkSession, bronze_path: str) -> DataFram
 def write_batch_once(df: DataFrame, folder: str) -> None:
     """Write one micro-batch's rows to its own folder, unless a finished write is already there.
 
-    A micro-batch replayed after a restart finds its earlier, finished output
-    and adds nothing.
+    Rows go to an attempt folder that readers skip, which takes its final name
+    once it is finished. A stop during the write thus leaves nothing readers
+    see, and the batch replayed after a restart writes a new attempt; if the
+    earlier one did finish, the replay adds nothing.
     """
     if not is_complete(df.sparkSession, folder):
-        df.write.mode("errorifexists").parquet(folder)
+        parent, name = folder.rsplit("/", 1)
+        attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(attempt)
+        move_folder(df.sparkSession, attempt, folder)
 
 
 ARRIVAL = "__arrival"
@@ -96,11 +103,13 @@ def start_silver_stream(
     arrival time; arrival is the micro-batch's timestamp, which a replayed
     batch reuses. In update mode each micro-batch emits the keys it touched;
     a key whose kept row arrived in this very batch is new and is appended,
-    any other key only saw a repeat and adds nothing. The per-batch write
-    overwrites its own folder, so a replay lands each row once.
+    any other key only saw a repeat and adds nothing. Each batch has
+    its own folder, written once, so a replay lands each row once.
     """
     arrivals = read_landing(spark, landing, files_per_batch)
-    cleaned = clean_records(to_bronze(arrivals, run_timestamp())).withColumn(ARRIVAL, F.current_timestamp())
+    cleaned = clean_records(to_bronze(arrivals, run_timestamp())).withColumns(
+        {"ingestion_date": F.localtimestamp(), ARRIVAL: F.current_timestamp()}
+    )
     rest = [f.name for f in SILVER_SCHEMA.fields if f.name not in VISIT_KEY and f.name not in SOURCE_ORDER]
     kept = cleaned.groupBy(*VISIT_KEY).agg(
         F.min(F.struct(ARRIVAL, *SOURCE_ORDER, *rest)).alias("first"),
