@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.llm.shared_keys import HELD, gram_hashes, held_keys, key_hashes
-from carebeam.llm.texts import WORD, as_bytes, free_name, record_batch, words
-from carebeam.operators.store import materialize
+from carebeam.llm.texts import WORD, as_bytes, record_batch, row_texts, whole_rows, with_found, words
 from carebeam.sources.tables import read_table
 
 WINDOW = 13
@@ -53,9 +52,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Columns ``doc_id`` and ``windows`` (arrays of packed 64-bit numbers), one
     row for each document that has any.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        "doc_id IS NOT NULL AND text IS NOT NULL"
-    )
+    rows = whole_rows(docs)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,7 +62,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = []
-            for text, shared in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+            for text, shared in zip(row_texts(batch.column(1)), batch.column(2).to_pylist()):
                 hashes = key_hashes(words(text))
                 near = np.isin(window_anchors(hashes, window), np.frombuffer(b"".join(shared), np.uint64))
                 grams.append(np.unique(gram_hashes(hashes, window)[near]).tobytes())
@@ -74,8 +71,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def per_document(held: DataFrame, name: str) -> DataFrame:
         return held.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("keys").alias(name))
 
-    seeds = held_keys(texts.mapInArrow(anchors, "owner long, keys binary"))
-    places = texts.join(per_document(seeds, "seeds"), "doc_id")
+    seeds = held_keys(rows.select("doc_id", "row.text").mapInArrow(anchors, "owner long, keys binary"))
+    places = rows.join(per_document(seeds, "seeds"), "doc_id")
     return per_document(held_keys(places.mapInArrow(windows, "owner long, keys binary"), smaller=True), "windows")
 
 
@@ -90,9 +87,7 @@ def mark_repeats(text: bytes | None, windows: list[bytes] | None, window: int =
 
 def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` and, as last column, the packed hashes of their repeated windows."""
-    found = materialize(repeated_windows(docs, window), "repeated-windows")
-    found = found.withColumnRenamed("windows", free_name(docs.columns, "windows"))
-    return docs.join(found, "doc_id", "left").select(*docs.columns, found.columns[1])
+    return with_found(docs, repeated_windows(docs, window))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
