@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.llm.shared_keys import HELD, gram_hashes, held_keys, key_hashes
-from carebeam.llm.texts import as_bytes, free_name, record_batch
-from carebeam.operators.store import materialize
+from carebeam.llm.texts import as_bytes, record_batch, row_texts, whole_rows, with_found
 from carebeam.sources.tables import read_table
 
 # One cut in so many places, on average, and the fewest lines of a chunk to remove.
@@ -46,9 +45,7 @@ def removable(chunks: list[tuple[int, int, bytes]]) -> list[tuple[int, bytes]]:
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """Hashes of the chunks of each document that a smaller ``doc_id`` holds too."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        "doc_id IS NOT NULL AND text IS NOT NULL"
-    )
+    rows = whole_rows(docs)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,17 +55,15 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("chunk", pa.binary())])
         for batch in batches:
-            for doc_id, text, held in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
+            for doc_id, text, held in zip(batch.column(0).to_pylist(), row_texts(batch.column(1)), batch.column(2).to_pylist()):
                 shared = set(np.frombuffer(b"".join(held), np.uint64).tolist())
                 found = {h: chunk for h, chunk in removable(line_chunks(text)) if h in shared}
                 keys = np.array(list(found), np.uint64).view(np.int64)
                 yield record_batch(schema, np.full(len(found), doc_id), keys, list(found.values()))
 
-    held = held_keys(texts.mapInArrow(hashes, "owner long, keys binary"))
+    held = held_keys(rows.select("doc_id", "row.text").mapInArrow(hashes, "owner long, keys binary"))
     places = held.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("keys").alias("held"))
-    chunks = materialize(
-        texts.join(places, "doc_id").mapInArrow(contents, "doc_id long, hash long, chunk binary"), "line-chunks"
-    )
+    chunks = rows.join(places, "doc_id").mapInArrow(contents, "doc_id long, hash long, chunk binary")
     keepers = chunks.groupBy("chunk").agg(F.min("doc_id").alias("keeper"))
     return (
         chunks.join(keepers, "chunk")
@@ -100,9 +95,7 @@ def remaining_lines(text: bytes | None, repeated: list[int] | None) -> tuple[byt
 
 def with_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` and, as last column, the hashes of their repeated chunks."""
-    found = materialize(repeated_chunks(docs), "repeated-chunks")
-    found = found.withColumnRenamed("repeated", free_name(docs.columns, "repeated"))
-    return docs.join(found, "doc_id", "left").select(*docs.columns, found.columns[1])
+    return with_found(docs, repeated_chunks(docs))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
