@@ -221,7 +221,7 @@ def _candidate_sets(texts: DataFrame, shingle: int, similar: int) -> DataFrame:
             rows = []
             for doc_id, text, held in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 found = shingle_set(text, shingle)
-                shared = np.unique(np.frombuffer(b"".join(held), np.uint64))
+                shared = np.unique(np.frombuffer(held, np.uint64))
                 if len(shared) >= _least_held(len(found), similar):
                     single = np.setdiff1d(found[: _looked_up(len(found))], shared, assume_unique=True)
                     raw = found.tobytes()
@@ -229,8 +229,7 @@ def _candidate_sets(texts: DataFrame, shingle: int, similar: int) -> DataFrame:
             yield record_batch(SETS, *(zip(*rows) if rows else [[]] * 5))
 
     held = held_keys(texts.mapInArrow(lowest, "owner long, keys binary"))
-    per_document = held.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("keys").alias("held"))
-    found = texts.join(per_document, "doc_id").mapInArrow(
+    found = texts.join(held.withColumnRenamed("owner", "doc_id"), "doc_id").mapInArrow(
         choose, "doc_id long, size long, digest binary, shingles binary, single binary"
     )
     return materialize(found, "shingle-sets")

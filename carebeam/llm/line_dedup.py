@@ -56,14 +56,13 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("chunk", pa.binary())])
         for batch in batches:
             for doc_id, text, held in zip(batch.column(0).to_pylist(), row_texts(batch.column(1)), batch.column(2).to_pylist()):
-                shared = set(np.frombuffer(b"".join(held), np.uint64).tolist())
+                shared = set(np.frombuffer(held, np.uint64).tolist())
                 found = {h: chunk for h, chunk in removable(line_chunks(text)) if h in shared}
                 keys = np.array(list(found), np.uint64).view(np.int64)
                 yield record_batch(schema, np.full(len(found), doc_id), keys, list(found.values()))
 
     held = held_keys(rows.select("doc_id", "row.text").mapInArrow(hashes, "owner long, keys binary"))
-    places = held.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("keys").alias("held"))
-    chunks = rows.join(places, "doc_id").mapInArrow(contents, "doc_id long, hash long, chunk binary")
+    chunks = rows.join(held.withColumnRenamed("owner", "doc_id"), "doc_id").mapInArrow(contents, "doc_id long, hash long, chunk binary")
     keepers = chunks.groupBy("chunk").agg(F.min("doc_id").alias("keeper"))
     return (
         chunks.join(keepers, "chunk")

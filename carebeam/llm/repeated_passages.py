@@ -49,7 +49,7 @@ def covered_words(n_words: int, starts: np.ndarray, window: int = WINDOW) -> np.
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Hashes of the windows of each document that a smaller ``doc_id`` holds too.
 
-    Columns ``doc_id`` and ``windows`` (arrays of packed 64-bit numbers), one
+    Columns ``doc_id`` and ``windows`` (packed 64-bit numbers), one
     row for each document that has any.
     """
     rows = whole_rows(docs)
@@ -64,25 +64,23 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             grams = []
             for text, shared in zip(row_texts(batch.column(1)), batch.column(2).to_pylist()):
                 hashes = key_hashes(words(text))
-                near = np.isin(window_anchors(hashes, window), np.frombuffer(b"".join(shared), np.uint64))
+                near = np.isin(window_anchors(hashes, window), np.frombuffer(shared, np.uint64))
                 grams.append(np.unique(gram_hashes(hashes, window)[near]).tobytes())
             yield record_batch(HELD, batch.column(0), grams)
 
-    def per_document(held: DataFrame, name: str) -> DataFrame:
-        return held.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("keys").alias(name))
-
     seeds = held_keys(rows.select("doc_id", "row.text").mapInArrow(anchors, "owner long, keys binary"))
-    places = rows.join(per_document(seeds, "seeds"), "doc_id")
-    return per_document(held_keys(places.mapInArrow(windows, "owner long, keys binary"), smaller=True), "windows")
+    places = rows.join(seeds.withColumnRenamed("owner", "doc_id"), "doc_id")
+    found = held_keys(places.mapInArrow(windows, "owner long, keys binary"), smaller=True)
+    return found.select(F.col("owner").alias("doc_id"), F.col("keys").alias("windows"))
 
 
-def mark_repeats(text: bytes | None, windows: list[bytes] | None, window: int = WINDOW) -> np.ndarray:
+def mark_repeats(text: bytes | None, windows: bytes | None, window: int = WINDOW) -> np.ndarray:
     """Which words of a text lie in one of the given windows."""
     found = words(text)
     if not windows:
         return np.zeros(len(found), bool)
     grams = gram_hashes(key_hashes(found), window)
-    return covered_words(len(found), np.flatnonzero(np.isin(grams, np.frombuffer(b"".join(windows), np.uint64))), window)
+    return covered_words(len(found), np.flatnonzero(np.isin(grams, np.frombuffer(windows, np.uint64))), window)
 
 
 def with_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -6,7 +6,8 @@ each of them, so keys travel packed into arrays, one per key range and Arrow
 batch. Inside a batch every key is sent on once only, for its smallest owner,
 with a note whether others hold it; what the others need to know is settled on
 the spot. A key held by a third of all owners therefore adds one entry per
-batch, not one per owner.
+batch, not one per owner. Found keys travel back packed as well, one array per
+key range and group of owners.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from carebeam.llm.texts import record_batch
 RANGES_PER_PARTITION = 4
 
 PACKED = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), ("others", pa.binary())])
+FOUND = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())])
 HELD = pa.schema([("owner", pa.int64()), ("keys", pa.binary())])
 
 
@@ -65,11 +67,14 @@ def _groups(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, owners, firsts, np.diff(np.append(firsts, len(keys)))
 
 
-def _by_owner(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(owners, kind="stable")
-    keys, owners = keys[order], owners[order]
-    firsts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else owners
-    return record_batch(HELD, owners[firsts], [part.tobytes() for part in np.split(keys, firsts[1:])] if len(owners) else [])
+def _pieces(places: np.ndarray) -> list[np.ndarray]:
+    """For each distinct place the positions that hold it."""
+    order = np.argsort(places, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(places[order])) + 1) if len(order) else []
+
+
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
 def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
@@ -78,7 +83,7 @@ def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
     ``owned`` has columns ``owner`` (long) and ``keys`` (binary, an array of
     unsigned 64-bit numbers); an owner's keys may be spread over rows and
     repeat. With ``smaller`` only keys that a smaller owner holds count. The
-    result has the same columns, with several rows per owner.
+    result has the same columns, with one row for each owner that has any.
     """
     spark = owned.sparkSession
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,18 +105,15 @@ def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
                 (keys[firsts], owners[firsts], others, (keys[firsts] // step).astype(np.int32)),
                 (keys[settled], owners[settled], None, (ranges + owners[settled] % ranges).astype(np.int32)),
             ):
-                order = np.argsort(place, kind="stable")
-                edges = np.flatnonzero(np.diff(place[order])) + 1
-                for at in np.split(order, edges) if len(order) else ():
+                for at in _pieces(place):
                     yield record_batch(
                         PACKED, [place[at[0]]], [k[at].tobytes()], [o[at].tobytes()], [b"" if more is None else more[at].tobytes()]
                     )
 
     def match(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        keys, owners = join("keys", np.uint64), join("owners", np.int64)
+        keys, owners = _joined(table, "keys", np.uint64), _joined(table, "owners", np.int64)
         if table.column("range")[0].as_py() < ranges:
-            others = join("others", bool)
+            others = _joined(table, "others", bool)
             order = np.lexsort((owners, keys))
             keys, owners, others = keys[order], owners[order], others[order]
             firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -121,7 +123,15 @@ def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
                 several = np.logical_or.reduceat(found | others, firsts)
                 found = np.repeat(several, counts)
             keys, owners = keys[found], owners[found]
-        return pa.Table.from_batches([_by_owner(keys, owners)])
+        buckets = owners % ranges
+        rows = [(buckets[at[0]], keys[at].tobytes(), owners[at].tobytes()) for at in _pieces(buckets)]
+        return pa.Table.from_batches([record_batch(FOUND, *(zip(*rows) if rows else [[]] * 3))])
+
+    def collect(table: pa.Table) -> pa.Table:
+        keys, owners = _joined(table, "keys", np.uint64), _joined(table, "owners", np.int64)
+        rows = [(owners[at[0]], keys[at].tobytes()) for at in _pieces(owners)]
+        return pa.Table.from_batches([record_batch(HELD, *zip(*rows))])
 
     packed = owned.mapInArrow(pack, "range int, keys binary, owners binary, others binary")
-    return packed.groupBy("range").applyInArrow(match, "owner long, keys binary")
+    matched = packed.groupBy("range").applyInArrow(match, "bucket int, keys binary, owners binary")
+    return matched.groupBy("bucket").applyInArrow(collect, "owner long, keys binary")
