@@ -7,8 +7,9 @@ sets' Jaccard similarity reaches the threshold; links are followed to groups.
    most of those with the lowest hashes. Only documents for which that holds
    are looked at further. This is a bound, not a guess: no link is lost.
 2. Equal sets become one class. Linked classes share a shingle among the first
-   few of each in any common order; taking frequent shingles last, these
-   shared keys join the classes into small blocks.
+   few of each in any common order. Frequent shingles come last in it, so few
+   classes share such a key. The smallest class with a key names the block in
+   which all classes with that key meet; a class can be in several blocks.
 3. The sets of a block form a prefix tree. A set is compared with all others in
    one walk that adds up overlaps along shared paths and leaves every branch
    whose remaining length cannot reach the threshold. Large blocks are cut
@@ -250,7 +251,7 @@ def _frequent_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def _blocks(classes: DataFrame, similar: int) -> DataFrame:
-    """Class ids (``node``) with the block they belong to, for classes that share keys."""
+    """Classes (``class``) with each ``block`` they belong to, for classes that share keys."""
     frequent = classes.sparkSession.sparkContext.broadcast(_frequent_shingles(classes))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,25 +265,21 @@ def _blocks(classes: DataFrame, similar: int) -> DataFrame:
                 yield record_batch(schema, first.view(np.int64), np.full(len(first), class_id))
 
     keyed = materialize(classes.select("class", "shingles", "single").mapInArrow(keys, "key long, class long"), "class-keys")
-    hubs = keyed.groupBy("key").agg(F.min("class").alias("a"))
-    return connected_components(keyed.join(hubs, "key").select("a", F.col("class").alias("b")))
+    shared = keyed.groupBy("key").agg(F.min("class").alias("block"), F.max("class").alias("last")).where("block < last")
+    return keyed.join(shared.drop("last"), "key").select("class", "block").distinct()
 
 
 def _links(classes: DataFrame, similar: int) -> DataFrame:
     """Edges that connect exactly the classes connected by links."""
-    blocks = _blocks(classes, similar)
-    hubs = blocks.select("component").distinct().select(F.col("component").alias("node"), "component")
-    members = classes.join(blocks.union(hubs).withColumnRenamed("node", "class"), "class").select(
-        "class", "component", "size", "shingles"
-    )
-    tiles = members.groupBy("component").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias("tiles"))
+    members = classes.join(_blocks(classes, similar), "class").select("class", "block", "size", "shingles")
+    tiles = members.groupBy("block").agg(F.ceil(F.sum("size") / TILE_SHINGLES).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int")
     placed = (
-        members.join(tiles, "component")
+        members.join(tiles, "block")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
-            "component",
+            "block",
             F.least("own", "other").alias("i"),
             F.greatest("own", "other").alias("j"),
             (F.col("own") > F.col("other")).cast("int").alias("side"),
@@ -299,7 +296,7 @@ def _links(classes: DataFrame, similar: int) -> DataFrame:
         groups = ids if side is not None and len(set(side.tolist())) == 1 else linked_groups(ids, sets, similar, side)
         return pa.table([groups, ids], schema=schema)
 
-    return placed.groupBy("component", "i", "j").applyInArrow(join, "a long, b long").where("a != b")
+    return placed.groupBy("block", "i", "j").applyInArrow(join, "a long, b long").where("a != b")
 
 
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
