@@ -86,7 +86,9 @@ def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
     result has the same columns, with one row for each owner that has any.
     """
     spark = owned.sparkSession
-    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Groups of owners are one per partition: each key range sends a row to each of them.
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * groups
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +105,7 @@ def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
             step = np.uint64(-(-(1 << 64) // ranges))
             for k, o, more, place in (
                 (keys[firsts], owners[firsts], others, (keys[firsts] // step).astype(np.int32)),
-                (keys[settled], owners[settled], None, (ranges + owners[settled] % ranges).astype(np.int32)),
+                (keys[settled], owners[settled], None, (ranges + owners[settled] % groups).astype(np.int32)),
             ):
                 for at in _pieces(place):
                     yield record_batch(
@@ -123,7 +125,7 @@ def held_keys(owned: DataFrame, smaller: bool = False) -> DataFrame:
                 several = np.logical_or.reduceat(found | others, firsts)
                 found = np.repeat(several, counts)
             keys, owners = keys[found], owners[found]
-        buckets = owners % ranges
+        buckets = owners % groups
         rows = [(buckets[at[0]], keys[at].tobytes(), owners[at].tobytes()) for at in _pieces(buckets)]
         return pa.Table.from_batches([record_batch(FOUND, *(zip(*rows) if rows else [[]] * 3))])
 
