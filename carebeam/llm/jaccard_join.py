@@ -199,16 +199,12 @@ SETS = pa.schema(
         ("size", pa.int64()),
         ("digest", pa.binary()),
         ("shingles", pa.binary()),
-        ("single", pa.binary()),
     ]
 )
 
 
 def _candidate_sets(texts: DataFrame, shingle: int, similar: int) -> DataFrame:
-    """Sets of the documents that can have a link, with a digest of each set.
-
-    ``single`` holds looked-up shingles that no other document has.
-    """
+    """Sets of the documents that can have a link, with a digest of each set."""
 
     def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,14 +220,13 @@ def _candidate_sets(texts: DataFrame, shingle: int, similar: int) -> DataFrame:
                 found = shingle_set(text, shingle)
                 shared = np.unique(np.frombuffer(held, np.uint64))
                 if len(shared) >= _least_held(len(found), similar):
-                    single = np.setdiff1d(found[: _looked_up(len(found))], shared, assume_unique=True)
                     raw = found.tobytes()
-                    rows.append((doc_id, len(found), xxhash.xxh3_128_digest(raw), raw, single.tobytes()))
-            yield record_batch(SETS, *(zip(*rows) if rows else [[]] * 5))
+                    rows.append((doc_id, len(found), xxhash.xxh3_128_digest(raw), raw))
+            yield record_batch(SETS, *(zip(*rows) if rows else [[]] * 4))
 
     held = held_keys(texts.mapInArrow(lowest, "owner long, keys binary"))
     found = texts.join(held.withColumnRenamed("owner", "doc_id"), "doc_id").mapInArrow(
-        choose, "doc_id long, size long, digest binary, shingles binary, single binary"
+        choose, "doc_id long, size long, digest binary, shingles binary"
     )
     return materialize(found, "shingle-sets")
 
@@ -255,16 +250,26 @@ def _blocks(classes: DataFrame, similar: int) -> DataFrame:
     frequent = classes.sparkSession.sparkContext.broadcast(_frequent_shingles(classes))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("key", pa.int64()), ("class", pa.int64())])
         for batch in batches:
-            for class_id, shingles, single in zip(*(c.to_pylist() for c in batch.columns)):
+            firsts = []
+            for shingles in batch.column(1).to_pylist():
                 found = np.frombuffer(shingles, np.uint64)
                 late = among(found, frequent.value)
                 first = np.concatenate([found[~late], found[late]])[: len(found) - -(-similar * len(found) // 100) + 1]
-                first = np.setdiff1d(first, np.frombuffer(single, np.uint64), assume_unique=True)
-                yield record_batch(schema, first.view(np.int64), np.full(len(first), class_id))
+                firsts.append(first.tobytes())
+            yield record_batch(HELD, batch.column(0), firsts)
 
-    keyed = materialize(classes.select("class", "shingles", "single").mapInArrow(keys, "key long, class long"), "class-keys")
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("key", pa.int64()), ("class", pa.int64())])
+        for batch in batches:
+            parts = [np.frombuffer(k, np.int64) for k in batch.column(1).to_pylist()]
+            if parts:
+                owners = np.repeat(batch.column(0).to_numpy(), [len(part) for part in parts])
+                yield record_batch(schema, np.concatenate(parts), owners)
+
+    # Most keys are of one class only; they fall away while still packed.
+    held = held_keys(classes.select("class", "shingles").mapInArrow(keys, "owner long, keys binary"))
+    keyed = materialize(held.mapInArrow(unpack, "key long, class long"), "class-keys")
     shared = keyed.groupBy("key").agg(F.min("class").alias("block"), F.max("class").alias("last")).where("block < last")
     return keyed.join(shared.drop("last"), "key").select("class", "block").distinct()
 

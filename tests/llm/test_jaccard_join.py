@@ -49,6 +49,21 @@ def test_groups_equal_comparing_all_pairs(spark, tmp_path, monkeypatch):
         assert len(found) == len(rows)
 
 
+def test_short_texts_from_a_template_link_with_longer_copies(spark, tmp_path):
+    rows = []
+    for t in range(30):
+        template = [f"t{t}w{i}" for i in range(42)]
+        # Texts that say much more make the template's shingles frequent, without a link.
+        rows += [" ".join([*template, *(f"t{t}k{k}n{i}" for i in range(30))]) for k in range(8)]
+        rows += [" ".join([*template, f"own{t}"]), " ".join([*template, f"own{t}", *(f"t{t}more{i}" for i in range(9))])]
+    rows = list(enumerate(rows))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in document_groups(spark, str(tmp_path)).collect()}
+    expected = plain_groups(rows)
+    assert sum(group != i for i, (_, group) in expected.items()) == 30
+    assert found == expected
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = near_copies(random.Random(3))
     docs = spark.createDataFrame([(*r, "c") for r in rows], "doc_id long, text string, component string")
