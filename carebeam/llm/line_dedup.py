@@ -1,11 +1,10 @@
-"""Removing chunks of lines that occur elsewhere in the corpus.
-
-A text is cut into chunks at places its own lines decide on: after any line
-whose hash, rolled together with the line before, hits a fixed pattern. Text
-inserted above a shared block moves no cut inside it, so the block gives the
-same chunks everywhere. Chunks of several lines whose hashes occur in more than
-one document are compared byte by byte; the document with the smallest id keeps
-its copy.
+"""Removing runs of lines that occur elsewhere in the corpus.
+
+A run of two lines or more is as many overlapping pairs of neighbouring lines.
+A text's pairs do not depend on what stands around them, so a repeated run is
+found whole wherever it starts and ends. Pairs are matched by a short hash
+first; those that several documents hold are then told apart by a SHA-256
+digest of their bytes. The document with the smallest id keeps its copy.
 """
 
 from __future__ import annotations
@@ -18,54 +17,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carebeam.llm.repeated_passages import covered_words
 from carebeam.llm.shared_keys import HELD, gram_hashes, held_keys, key_hashes
 from carebeam.llm.texts import as_bytes, record_batch, row_texts, whole_rows, with_found
 from carebeam.sources.tables import read_table
 
-# One cut in so many places, on average, and the fewest lines of a chunk to remove.
-LINES_PER_CHUNK = 3
-FEWEST_LINES = 2
-
-
-def line_chunks(text: bytes | None) -> list[tuple[int, int, bytes]]:
-    """A text's chunks as (hash, number of lines, bytes); joined by line breaks they are the text."""
-    if not text:
-        return []
-    lines = text.split(b"\n")
-    rolled = gram_hashes(key_hashes(lines), 2)
-    ends = [*(np.flatnonzero(rolled % np.uint64(LINES_PER_CHUNK) == 0) + 2).tolist(), len(lines)]
-    chunks = [(b - a, b"\n".join(lines[a:b])) for a, b in zip([0, *ends], ends) if a < b]
-    hashes = key_hashes([chunk for _, chunk in chunks]).tolist()
-    return [(h, n, chunk) for h, (n, chunk) in zip(hashes, chunks)]
 
+def line_pairs(text: bytes | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """A text's lines, a hash of each line with the next, and which of these pairs are not blank."""
+    lines = text.split(b"\n") if text else []
+    filled = np.fromiter((bool(line.strip()) for line in lines), bool, len(lines))
+    return lines, gram_hashes(key_hashes(lines), 2), filled[:-1] | filled[1:]
 
-def removable(chunks: list[tuple[int, int, bytes]]) -> list[tuple[int, bytes]]:
-    return [(h, chunk) for h, n, chunk in chunks if n >= FEWEST_LINES and chunk.strip()]
 
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Hashes of the chunks of each document that a smaller ``doc_id`` holds too."""
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """Hashes of the line pairs of each document that a smaller ``doc_id`` holds too."""
     rows = whole_rows(docs)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [[h for h, _ in removable(line_chunks(t))] for t in as_bytes(batch.column(1))]
-            yield record_batch(HELD, batch.column(0), [np.array(k, np.uint64).tobytes() for k in keys])
+            found = (line_pairs(t) for t in as_bytes(batch.column(1)))
+            yield record_batch(HELD, batch.column(0), [np.unique(pairs[filled]).tobytes() for _, pairs, filled in found])
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("chunk", pa.binary())])
+        schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("digest", pa.binary())])
         for batch in batches:
             for doc_id, text, held in zip(batch.column(0).to_pylist(), row_texts(batch.column(1)), batch.column(2).to_pylist()):
-                shared = set(np.frombuffer(held, np.uint64).tolist())
-                found = {h: chunk for h, chunk in removable(line_chunks(text)) if h in shared}
-                keys = np.array(list(found), np.uint64).view(np.int64)
-                yield record_batch(schema, np.full(len(found), doc_id), keys, list(found.values()))
+                lines, pairs, filled = line_pairs(text)
+                keys, at = np.unique(pairs, return_index=True)
+                shared = filled[at] & np.isin(keys, np.frombuffer(held, np.uint64))
+                digests = [hashlib.sha256(b"\n".join(lines[i : i + 2])).digest() for i in at[shared].tolist()]
+                yield record_batch(schema, np.full(len(digests), doc_id), keys[shared].view(np.int64), digests)
 
     held = held_keys(rows.select("doc_id", "row.text").mapInArrow(hashes, "owner long, keys binary"))
-    chunks = rows.join(held.withColumnRenamed("owner", "doc_id"), "doc_id").mapInArrow(contents, "doc_id long, hash long, chunk binary")
-    keepers = chunks.groupBy("chunk").agg(F.min("doc_id").alias("keeper"))
+    pairs = rows.join(held.withColumnRenamed("owner", "doc_id"), "doc_id").mapInArrow(contents, "doc_id long, hash long, digest binary")
+    keepers = pairs.groupBy("digest").agg(F.min("doc_id").alias("keeper"))
     return (
-        chunks.join(keepers, "chunk")
+        pairs.join(keepers, "digest")
         .where("doc_id > keeper")
         .groupBy("doc_id")
         .agg(F.collect_set("hash").alias("repeated"))
@@ -73,33 +61,29 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def remaining_lines(text: bytes | None, repeated: list[int] | None) -> tuple[bytes | None, int, int]:
-    """A text without repeated chunks, its number of lines and how many went.
+    """A text without repeated runs of lines, its number of lines and how many went.
 
-    Chunks in ``repeated`` go, and so do later copies of a chunk inside the text.
+    Lines of pairs in ``repeated`` go, and so do later copies of a pair inside
+    the text that do not overlap its first one.
     """
-    chunks = line_chunks(text)
-    gone = set(np.array(repeated or [], np.int64).view(np.uint64).tolist())
-    seen: set[bytes] = set()
-    kept, removed = [], 0
-    for h, n, chunk in chunks:
-        several = n >= FEWEST_LINES and chunk.strip()
-        if several and (h in gone or chunk in seen):
-            removed += n
-        else:
-            kept.append(chunk)
-        if several:
-            seen.add(chunk)
-    return (b"\n".join(kept) if removed else text), sum(n for _, n, _ in chunks), removed
-
-
-def with_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` and, as last column, the hashes of their repeated chunks."""
-    return with_found(docs, repeated_chunks(docs))
+    lines, pairs, filled = line_pairs(text)
+    _, first, same = np.unique(pairs, return_index=True, return_inverse=True)
+    again = np.arange(len(pairs)) > first[same] + 1
+    again |= np.isin(pairs, np.array(repeated or [], np.int64).view(np.uint64))
+    gone = covered_words(len(lines), np.flatnonzero(again & filled), 2)
+    kept = b"\n".join(line for line, g in zip(lines, gone.tolist()) if not g)
+    return (kept if gone.any() else text), len(lines), int(gone.sum())
+
+
+def with_repeated_pairs(docs: DataFrame) -> DataFrame:
+    """``docs`` and, as last column, the hashes of their repeated line pairs."""
+    return with_found(docs, repeated_pairs(docs))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without chunks of lines that a smaller ``doc_id`` or the text itself holds already.
+    """``docs`` without runs of lines that a smaller ``doc_id`` or the text itself holds already.
 
+    A run is two neighbouring lines or more; runs of blank lines only stay.
     Rows stay, even if nothing of their text is left. Null and empty texts,
     single lines, and texts without repeats stay as they are; rows without an
     id are compared with none but themselves. Other columns pass unchanged.
@@ -114,11 +98,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             arrays[place] = pa.array([remaining_lines(*row)[0] for row in rows], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
-    return with_repeated_chunks(docs).mapInArrow(cut, docs.schema)
+    return with_repeated_pairs(docs).mapInArrow(cut, docs.schema)
 
 
 def document_line_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of each document, how many repeat others as chunks, and a digest of the rest."""
+    """Lines of each document, how many are in repeated runs, and a digest of the rest."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_lines", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,4 +112,4 @@ def document_line_repeats(spark: SparkSession, folder: str) -> DataFrame:
             yield record_batch(schema, batch.column(0), [n for _, n, _ in found], [r for _, _, r in found], digests)
 
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return with_repeated_chunks(docs).mapInArrow(report, "doc_id long, n_lines long, n_removed long, kept_sha256 string")
+    return with_repeated_pairs(docs).mapInArrow(report, "doc_id long, n_lines long, n_removed long, kept_sha256 string")

@@ -29,7 +29,7 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut chunks of lines that earlier documents hold."""
+    """Cut runs of lines that earlier documents hold."""
     return _recounted(drop_repeated_lines(docs))
 
 

@@ -1,23 +1,24 @@
 import random
 
-from carebeam.llm.line_dedup import FEWEST_LINES, drop_repeated_lines, line_chunks
+from carebeam.llm.line_dedup import drop_repeated_lines, remaining_lines
 
 
 def plain_removal(rows):
-    """Texts left when every chunk is compared with those of all smaller ids."""
-    left = {}
-    for i, text in rows:
-        kept, own = [], []
-        for _, n, chunk in line_chunks(text and text.encode()):
-            others = [c for j, t in rows if j < i for _, _, c in line_chunks(t and t.encode())]
-            if n < FEWEST_LINES or not chunk.strip() or chunk not in others + own:
-                kept.append(chunk)
-            own.append(chunk)
-        left[i] = None if text is None else b"\n".join(kept).decode()
+    """Texts left when every run of lines is compared with those of all smaller ids."""
+    left, earlier = {}, set()
+    for i, text in sorted(rows):
+        lines = (text or "").split("\n")
+        pairs = list(zip(lines, lines[1:]))
+        gone = set()
+        for k, pair in enumerate(pairs):
+            if "".join(pair).strip() and (pair in earlier or pair in pairs[: max(0, k - 1)]):
+                gone |= {k, k + 1}
+        earlier |= set(pairs)
+        left[i] = None if text is None else "\n".join(line for k, line in enumerate(lines) if k not in gone)
     return left
 
 
-def test_agrees_with_comparing_all_chunks(spark):
+def test_agrees_with_comparing_all_runs(spark):
     rng = random.Random(8)
     blocks = [[f"line {rng.randrange(10**6)}" for _ in range(rng.randint(1, 12))] for _ in range(8)]
     rows = []
@@ -37,8 +38,20 @@ def test_agrees_with_comparing_all_chunks(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_shared_blocks_give_shared_chunks_when_shifted():
-    block = "\n".join(f"shared line {i}" for i in range(40))
-    first = {c for _, _, c in line_chunks(block.encode())}
-    moved = {c for _, _, c in line_chunks(b"new line\nanother\n" + block.encode() + b"\nend")}
-    assert len(first & moved) >= len(first) - 2
+def test_short_repeated_runs_go_whole(spark):
+    rows, own = [], {}
+    for i in range(60):
+        run = [f"run {i} line {k}" for k in range(2 + i % 7)]
+        rows.append((i, "\n".join([f"first {i}", *run, f"end {i}"])))
+        own[100 + i] = f"other {i}\nlast {i}"
+        rows.append((100 + i, "\n".join([f"other {i}", *run, f"last {i}"])))
+    whole = "\n".join(f"copied {k}" for k in range(40))
+    rows += [(200, whole), (201, whole)]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | own | {201: ""}
+
+
+def test_copies_inside_a_text_leave_the_first():
+    assert remaining_lines(b"a\nb\nc\na\nb\nd", None) == (b"a\nb\nc\nd", 6, 2)
+    assert remaining_lines(b"a\na\na", None) == (b"a\na\na", 3, 0)
+    assert remaining_lines(b"a\na\na\na", None) == (b"a\na", 4, 2)
