@@ -9,8 +9,9 @@ per-row expression, so clustering is one aggregate and one join, with no
 comparison of pairs.
 
 Propensity: a logistic regression over specialty, reason, doctor and age at
-visit, trained on a deterministic hash split of silver rows, its L2 strength
-chosen on a validation bucket, and scored on the held-out bucket.
+visit, trained on a deterministic hash split of the labelled silver rows, its
+L2 strength chosen on a validation bucket. Every visit is scored, with or
+without a follow-up flag; labelled ones the model never saw are marked.
 """
 
 from __future__ import annotations
@@ -106,8 +107,8 @@ def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_patients(dim_patients(silver_from_feed(spark, folder)))
 
 
-# Visits are split by a hash of their key into five buckets: one is held out
-# for scoring, one validates the regularisation strength, three train.
+# Labelled visits are split by a hash of their key into five buckets: one is held
+# out to judge the model, one validates the regularisation strength, three train.
 SPLIT_BUCKETS = 5
 HELD_OUT_BUCKET = 0
 VALIDATION_BUCKET = 1
@@ -115,10 +116,9 @@ REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
 def propensity_frame(silver: DataFrame) -> DataFrame:
-    """Labelled visits with features and a stable hash bucket."""
-    labelled = silver.where(F.col("follow_up").isNotNull())
+    """Visits with features and label, and a stable hash bucket for those that have a label."""
     age = age_in_full_years(F.col("date_of_birth"), F.to_date("appointment_datetime"))
-    return labelled.select(
+    return silver.select(
         "batch_file",
         "line_no",
         F.coalesce("specialty", F.lit("unknown")).alias("specialty"),
@@ -126,7 +126,9 @@ def propensity_frame(silver: DataFrame) -> DataFrame:
         F.coalesce("doctor_name", F.lit("unknown")).alias("doctor_name"),
         F.coalesce(age, F.lit(-1)).cast("double").alias("age"),
         F.col("follow_up").cast("double").alias("label"),
-        F.pmod(F.xxhash64("batch_file", "line_no"), F.lit(SPLIT_BUCKETS)).cast("int").alias("bucket"),
+        F.when(
+            F.col("follow_up").isNotNull(), F.pmod(F.xxhash64("batch_file", "line_no"), F.lit(SPLIT_BUCKETS)).cast("int")
+        ).alias("bucket"),
     )
 
 
@@ -156,7 +158,11 @@ def accuracy(scored: DataFrame) -> float:
 
 
 def follow_up_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out visits with their follow-up label, predicted probability and prediction.
+    """Every visit with its follow-up label, if any, predicted probability and prediction.
+
+    ``held_out`` marks labelled visits the model was not fitted on; only they
+    tell how good it is. Visits without a label have no bucket, so no filter
+    on buckets lets them into a fit.
 
     The encoders are fitted once on the training rows and the feature vectors
     stored, so each candidate regression reads ready features. Doctors number
@@ -175,11 +181,11 @@ def follow_up_propensity(spark: SparkSession, folder: str) -> DataFrame:
     scores = {reg: accuracy(_fit_stored(reg, fit_rows, spark).transform(validation)) for reg in REG_GRID}
     best = max(REG_GRID, key=lambda reg: (scores[reg], reg))
     model = _fit_stored(best, features.where(F.col("bucket") != HELD_OUT_BUCKET), spark)
-    scored = model.transform(features.where(F.col("bucket") == HELD_OUT_BUCKET))
-    return scored.select(
+    return model.transform(features).select(
         "batch_file",
         "line_no",
         F.col("label").cast("boolean").alias("follow_up"),
         F.get(vector_to_array(F.col("probability")), 1).alias("probability"),
         F.col("prediction").cast("boolean").alias("predicted_follow_up"),
+        F.coalesce(F.col("bucket") == HELD_OUT_BUCKET, F.lit(False)).alias("held_out"),
     )
