@@ -35,8 +35,9 @@ SHINGLE = 5
 # Similarity as a percentage, so that thresholds are exact in whole numbers.
 SIMILAR = 80
 
-# Share of a set's lowest hashes looked up in other sets; sets below SMALL_SET give all.
-LOOKED_UP, SMALL_SET = 0.3, 40
+# Of a set's lowest hashes, the share that linked sets may differ in and MARGIN percent
+# more are looked up in other sets; sets below SMALL_SET give all.
+MARGIN, SMALL_SET = 10, 40
 # Shingles taken last when choosing keys. Any list gives the same result.
 FREQUENT_SHINGLES = 1 << 16
 # Shingles per tile of a large block: what one task holds.
@@ -49,8 +50,8 @@ def shingle_set(text: bytes | None, shingle: int = SHINGLE) -> np.ndarray:
     return np.unique(gram_hashes(found, min(shingle, len(found)) or 1))
 
 
-def _looked_up(size: int) -> int:
-    return size if size < SMALL_SET else int(np.ceil(LOOKED_UP * size))
+def _looked_up(size: int, similar: int) -> int:
+    return size if size < SMALL_SET else -(-(100 - similar + min(MARGIN, similar)) * size // 100)
 
 
 def _least_held(size: int, similar: int) -> int:
@@ -59,10 +60,9 @@ def _least_held(size: int, similar: int) -> int:
     With ``s`` shared shingles, ``a`` and ``b`` others on either side and a
     share ``f`` looked up, at least f * s - (1 - f) * max(a, b) of the shared
     ones are among the lowest of both. That is smallest when the set itself
-    has all the others.
+    has all the others; what is left then is the margin.
     """
-    missing = 1 - similar / 100
-    return 1 if size < SMALL_SET else max(1, int((LOOKED_UP - missing) * size))
+    return 1 if size < SMALL_SET else max(1, min(MARGIN, similar) * size // 100)
 
 
 class PrefixTree:
@@ -209,7 +209,7 @@ def _candidate_sets(texts: DataFrame, shingle: int, similar: int) -> DataFrame:
     def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingle_set(t, shingle) for t in as_bytes(batch.column(1)))
-            yield record_batch(HELD, batch.column(0), [s[: _looked_up(len(s))].tobytes() for s in sets])
+            yield record_batch(HELD, batch.column(0), [s[: _looked_up(len(s), similar)].tobytes() for s in sets])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash

@@ -4,7 +4,7 @@ import numpy as np
 
 from carebeam.llm import jaccard_join
 from carebeam.llm.components import connected_components
-from carebeam.llm.jaccard_join import document_groups, drop_near_duplicates, linked_groups
+from carebeam.llm.jaccard_join import document_groups, drop_near_duplicates, linked_groups, similar_groups
 
 
 def plain_shingles(text):
@@ -12,13 +12,13 @@ def plain_shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def plain_groups(rows):
+def plain_groups(rows, similar=80):
     """Smallest id reachable over links, from comparing all pairs."""
     sets = {i: plain_shingles(t) for i, t in rows}
     group = {i: i for i in sets}
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= similar * len(sets[i] | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = {k: new if g == old else g for k, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
@@ -64,6 +64,18 @@ def test_short_texts_from_a_template_link_with_longer_copies(spark, tmp_path):
     assert found == expected
 
 
+def test_low_thresholds_lose_no_link(spark):
+    rows = []
+    for t in range(60):
+        # 41 of 79 shingles in common, where half is enough.
+        shared = [f"t{t}w{i}" for i in range(45)]
+        rows += [" ".join([*shared, *(f"t{t}{side}{i}" for i in range(19))]) for side in "ab"]
+    rows = list(enumerate(rows))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), similar=50).collect()
+    assert len(found) == 60
+    assert {r.doc_id: r.component_id for r in found} == {i: g for i, (_, g) in plain_groups(rows, 50).items() if g != i}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = near_copies(random.Random(3))
     docs = spark.createDataFrame([(*r, "c") for r in rows], "doc_id long, text string, component string")
