@@ -1,11 +1,10 @@
-"""Removing passages that earlier documents already hold, by seed and extend.
+"""Removing passages that earlier documents already hold.
 
 Two documents that share a passage of a window's length share its anchor: the
 smallest hash among the short word runs inside the window (winnowing). Anchors
-are few, so a first join on them finds the places worth a look. There the
-match is extended word by word in both directions: every window whose anchor
-is shared is compared as a whole, and neighbouring equal windows merge into
-maximal repeats. Only the document with the smallest id keeps a passage.
+are few, so a first join on them finds the places worth a look. There a
+second join compares whole windows by their hashes, and neighbouring repeated
+windows merge into maximal repeats. Only the document with the smallest id keeps a passage.
 """
 
 from __future__ import annotations
