@@ -2,29 +2,32 @@
 
 Counts are kept as stripes: a prefix of words keys the words that follow it,
 each with its count. Tasks fill stripes for the texts they read, and equal
-stripes are added up element by element; a stripe is shuffled cell by cell, so
-that the followers of a very frequent word need not fit in one task. The stripe
-of the empty prefix counts single words and its total is the number of all
-words. Everything else comes from the same table: counts of longer phrases,
-of their parts, and the largest count among a phrase's extensions.
+stripes are added up element by element. A stripe travels in a few parts by
+follower, so that a very frequent word is not one task's work. The stripe of the
+empty prefix counts single words and its total is the number of all words.
+Everything else comes from the same table: counts of longer phrases, of their
+parts, and the largest count among a phrase's extensions.
 
-A phrase is as frequent as its parts at most, so stripes grow word by word: a
+A phrase is at most as frequent as its parts, so stripes grow word by word: a
 sequence is counted only where both its parts without the last and without the
-first word are frequent. Tasks look that up in a bitmap of fixed size. Two
-phrases may share a bit; that costs work but cannot change a count.
+first word are frequent, which tasks look up in a map of fixed size. Once pairs
+are counted, only stretches of frequent pairs are read on.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carebeam.llm.key_maps import key_map, may_exist
 from carebeam.llm.shared_keys import gram_hashes, key_hashes
 from carebeam.llm.texts import as_bytes, record_batch
 from carebeam.operators.store import materialize
@@ -41,13 +44,16 @@ PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 # Stands for a piece's end among the words; no word holds this character.
 END = b"."
 
-# Bits of the map of frequent phrases: 8 MB, whatever the size of the corpus.
-MAP_BITS = 1 << 26
 # Cells a task holds before it hands them on.
-HELD_CELLS = 200_000
+HELD_CELLS = 500_000
+# Parts of a stripe, by follower.
+STRIPE_PARTS = 8
 
-CELLS = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("word", pa.string()), ("n", pa.int64())])
-BITS = pa.schema([("bit", pa.int64())])
+STRIPES = pa.schema(
+    [("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("words", pa.string()), ("counts", pa.list_(pa.int64()))]
+)
+TEXTS = pa.schema([("lang", pa.string()), ("text", pa.string())])
+KEYS = pa.schema([("key", pa.int64())])
 
 
 def piece_words(text: bytes | None) -> list[bytes]:
@@ -55,75 +61,92 @@ def piece_words(text: bytes | None) -> list[bytes]:
     return PIECE_END.sub(b" . ", text.lower()).split() if text else []
 
 
-def phrase_bits(lang: str, hashes: np.ndarray, length: int) -> np.ndarray:
-    """The map's bit for each run of ``length`` words."""
-    seed = key_hashes([lang.encode()])[0]
-    return ((gram_hashes(hashes, length) ^ seed) % np.uint64(MAP_BITS)).astype(np.int64)
+def phrase_keys(lang: str, words: list[bytes], length: int) -> np.ndarray:
+    """A 64-bit hash for each run of ``length`` words of a language."""
+    return gram_hashes(key_hashes(words), length) ^ key_hashes([lang.encode()])
 
 
-def frequent_map(phrases: DataFrame, length: int) -> np.ndarray:
-    """The map as bytes of eight bits, set for ``phrases`` (``lang``, ``phrase``) of ``length`` words."""
+def frequent_map(phrases: DataFrame, length: int) -> Broadcast:
+    """The map of ``phrases`` (``lang``, ``phrase``) of ``length`` words."""
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)))
-            found = [phrase_bits(lang, key_hashes(phrase.split()), length) for lang, phrase in rows]
-            # Spark counts the bits of a bitmap from 1.
-            yield record_batch(BITS, np.concatenate([np.zeros(0, np.int64), *found]) + 1)
-
-    found = np.zeros(MAP_BITS // 8, np.uint8)
-    parts = (
-        phrases.select("lang", "phrase")
-        .mapInArrow(bits, "bit long")
-        .groupBy(F.bitmap_bucket_number("bit").alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    )
-    for row in parts.collect():
-        start = (row.part - 1) * len(row.bits)
-        found[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return found
-
-
-def frequent_starts(lang: str, words: list[bytes], length: int, known: np.ndarray) -> list[int]:
-    """Where runs of ``length`` words start inside a piece whose shorter parts are in the map ``known``."""
-    if len(words) < length:
-        return []
-    bits = phrase_bits(lang, key_hashes(words), length - 1)
-    parts = (known[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
+            found = [phrase_keys(lang, phrase.split(), length) for lang, phrase in rows]
+            yield record_batch(KEYS, np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
+
+    return key_map(phrases.select("lang", "phrase").mapInArrow(keys, "key long"))
+
+
+def frequent_runs(lang: str, words: list[bytes], length: int, known: Broadcast) -> np.ndarray:
+    """For each run of ``length`` words whether it lies in one piece and may be frequent."""
     ends = np.cumsum([0] + [word == END for word in words])
-    whole = ends[length:] == ends[:-length]
-    return np.flatnonzero(parts[:-1] & parts[1:] & whole).tolist()
+    return may_exist(known, phrase_keys(lang, words, length)) & (ends[length:] == ends[:-length])
+
+
+def stretches(texts: DataFrame, known: Broadcast) -> DataFrame:
+    """``texts`` cut down to stretches of three words or more in which every pair may be frequent."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, left = [], []
+            for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+                words = piece_words(text)
+                if len(words) < 3:
+                    continue
+                pairs = np.concatenate([[False], frequent_runs(lang, words, 2, known), [False]])
+                edges = np.flatnonzero(pairs[1:] != pairs[:-1]).tolist()
+                found = [b" ".join(words[a : b + 1]) for a, b in zip(edges[::2], edges[1::2]) if b - a > 1]
+                if found:
+                    langs.append(lang)
+                    left.append(b" . ".join(found))
+            yield record_batch(TEXTS, langs, pa.array(left, pa.binary()).cast(pa.string()))
 
+    return texts.mapInArrow(cut, "lang string, text string")
 
-def stripes(docs: DataFrame, length: int, known: np.ndarray | None = None) -> DataFrame:
+
+def stripes(texts: DataFrame, length: int, known: Broadcast | None = None) -> DataFrame:
     """Cells of the stripes whose prefix has ``length - 1`` words: ``lang``, ``prefix``, ``word``, ``n``."""
-    shared = None if known is None else docs.sparkSession.sparkContext.broadcast(known)
 
-    def cells(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, counted in counts.items():
-            counted.pop(END, None)
-            parts = [phrase.rpartition(b" ") for phrase in counted]
-            strings = [pa.array(side, pa.binary()).cast(pa.string()) for side in ([p[0] for p in parts], [p[2] for p in parts])]
-            yield record_batch(CELLS, [lang] * len(parts), *strings, list(counted.values()))
+    def packed(lang: str, counted: Counter) -> pa.RecordBatch:
+        held = defaultdict(lambda: ([], []))
+        for phrase, n in counted.items():
+            prefix, _, word = phrase.rpartition(b" ")
+            words, counts = held[prefix, zlib.crc32(word) % STRIPE_PARTS]
+            words.append(word)
+            counts.append(n)
+        prefixes = pa.array([prefix for prefix, _ in held], pa.binary()).cast(pa.string())
+        followers = pa.array([b" ".join(words) for words, _ in held.values()], pa.binary()).cast(pa.string())
+        parts = [part for _, part in held]
+        return record_batch(STRIPES, [lang] * len(held), prefixes, parts, followers, [counts for _, counts in held.values()])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = {}
+        counts: defaultdict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
-                words = piece_words(text)
-                counted = counts.setdefault(lang, Counter())
-                if shared is None:
+                words, counted = piece_words(text), counts[lang]
+                if length == 1:
                     counted.update(words)
-                else:
-                    starts = frequent_starts(lang, words, length, shared.value)
+                    counted.pop(END, None)
+                elif len(words) >= length:
+                    parts = frequent_runs(lang, words, length - 1, known)
+                    # Where both parts lie in one piece, so does the whole.
+                    starts = np.flatnonzero(parts[:-1] & parts[1:]).tolist()
                     counted.update([b" ".join(words[i : i + length]) for i in starts])
-                if len(counted) > HELD_CELLS:
-                    yield from cells({lang: counts.pop(lang)})
-        yield from cells(counts)
-
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    counted = texts.mapInArrow(count, "lang string, prefix string, word string, n long")
-    return counted.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
+                if sum(map(len, counts.values())) > HELD_CELLS:
+                    for held in counts.items():
+                        yield packed(*held)
+                    counts.clear()
+        for held in counts.items():
+            yield packed(*held)
+
+    whole = texts.mapInArrow(count, "lang string, prefix string, part int, words string, counts array<long>")
+    # Whole stripes are shuffled; their cells are added up where they arrive.
+    cells = whole.repartition("lang", "prefix", "part").select(
+        "lang", "prefix", "part", F.explode(F.arrays_zip(F.split("words", " ").alias("word"), "counts")).alias("cell")
+    )
+    added = cells.groupBy("lang", "prefix", "part", F.col("cell.word").alias("word")).agg(F.sum("cell.counts").alias("n"))
+    return added.drop("part")
 
 
 def frequent_stripes(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -133,12 +156,16 @@ def frequent_stripes(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     and ``n``; the second ``lang`` and ``total``.
     """
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word").alias("phrase")
-    words = materialize(stripes(docs, 1), "stripes")
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    words = materialize(stripes(texts, 1), "stripes")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     found, level = None, words
     for length in range(1, longest + 1):
         if length > 1:
-            level = stripes(docs, length, frequent_map(level, length - 1))
+            known = frequent_map(level, length - 1)
+            if length == 3:
+                texts = materialize(stretches(texts, known), "frequent-stretches")
+            level = stripes(texts, length, known)
         level = level.where(F.col("n") >= least).select("lang", "prefix", "word", phrase, F.lit(length).alias("length"), "n")
         level = materialize(level, "stripes")
         found = level if found is None else found.unionByName(level)

@@ -59,8 +59,10 @@ def source_targets(
         .withColumn("total", F.sum("source_size").over(everything))
         .withColumn("capped_before", F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
         .withColumn("level", (F.col("total") - F.col("capped_before")) / F.sum("weight").over(after))
+        .withColumn("place", F.row_number().over(filled))
     )
-    level = F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("fills_at", "level"))).over(everything)
+    # The first source that does not fill up has the level of all that follow.
+    level = F.min(F.when(F.col("level") <= F.col("fills_at"), F.struct("place", "level"))).over(everything)
     return ranked.withColumn("shared_level", level["level"]).select(
         "source",
         "source_size",

@@ -9,7 +9,8 @@ found are compared letter by letter. No word is compared with all others.
 Reduced forms are handled as polynomial hashes: the hash of a form with one
 symbol deleted, replaced or inserted follows from sums over what stands before
 and after that place. A long word thus costs a few numbers per letter and
-symbol, not a copy of itself for each of them. Equal hashes of different forms
+symbol, not a copy of itself for each of them. Most of these forms do not exist;
+a map of fixed size tells tasks which to leave out before the join. Equal hashes of different forms
 only add words to compare.
 """
 
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebeam.llm.key_maps import key_map, may_exist
 from carebeam.llm.shared_keys import key_hashes
 from carebeam.llm.texts import as_bytes, record_batch
 from carebeam.operators.store import materialize
@@ -145,10 +147,12 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             for chunk, _ in _by_length(batch):
                 rows, keys = neighbour_keys(reduced(chunk))
-                yield record_batch(AROUND, word_ids(chunk)[rows], keys.view(np.int64))
+                some = may_exist(known, keys)
+                yield record_batch(AROUND, word_ids(chunk)[rows[some]], keys[some].view(np.int64))
 
     counted = words.select("word", "n")
-    vocabulary = counted.mapInArrow(own, "word string, n long, id long, key long")
+    vocabulary = materialize(counted.mapInArrow(own, "word string, n long, id long, key long"), "reduced-words")
+    known = key_map(vocabulary)
     looked_up = counted.mapInArrow(around, "id long, key long")
     near = vocabulary.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
     pairs = looked_up.join(near, "key").join(vocabulary.select("id", "word"), "id")

@@ -3,9 +3,8 @@
 Labels say that a text is toxic, not where. Training therefore looks at
 windows: a toxic text must hold at least one toxic window, a clean text none.
 Training searches the sample for every text's worst window and learns from
-those. A text's score rests on its worst window, so one insult in a book counts
-as in a note, and on the share of its windows that look toxic, which tells a
-habit from a chance hit.
+those. A text's score rests on its worst window alone, so one insult in a book
+counts as much as in a note.
 """
 
 from __future__ import annotations
@@ -91,16 +90,13 @@ class ToxicityModel:
     offset: float
 
     def evidence(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        """Per text, the highest window logit and the share of toxic windows."""
-        found = [np.zeros((0, 2))]
+        """The logit of each text's worst window, as one column."""
+        found = [np.zeros(0)]
         for together in _groups(texts):
             group = group_texts(together, self.lookup)
             logits = window_logits(self.parameters, group)
-            counts = np.diff(np.append(group.firsts, len(logits)))
-            worst = np.maximum.reduceat(logits, group.firsts)
-            share = np.add.reduceat(sigmoid(logits), group.firsts) / counts
-            found.append(np.column_stack([worst / 4, np.sqrt(share) * 4]))
-        return np.concatenate(found)
+            found.append(np.maximum.reduceat(logits, group.firsts))
+        return np.concatenate(found)[:, None] / 4
 
     def scores(self, texts: Iterable[bytes | None]) -> np.ndarray:
         return sigmoid(self.evidence(texts) @ self.slopes + self.offset)
@@ -151,7 +147,7 @@ def fit_toxicity(
     y = np.array([label for _, label in sample], int)
     if len(set(y.tolist())) < 2:
         none = np.zeros(1 << recurrent.HASH_BITS, np.int16)
-        return ToxicityModel(p, recurrent.Lookup(none, none), np.zeros(2), float(np.log(share / (1 - share))))
+        return ToxicityModel(p, recurrent.Lookup(none, none), np.zeros(1), float(np.log(share / (1 - share))))
     held = np.arange(len(y)) % 5 == 4
     if len(set(y[held].tolist())) < 2 or len(set(y[~held].tolist())) < 2:
         held[:] = False
@@ -180,7 +176,7 @@ def fit_toxicity(
         truth = np.arange(len(chosen)) < batch // 2
         slope = (sigmoid(logits) - truth) / len(chosen)
         optimiser.step(recurrent.backward(p, words, vectors, windows, keep, slope.astype(np.float32)))
-    model = ToxicityModel(p, lookup, np.zeros(2), 0.0)
+    model = ToxicityModel(p, lookup, np.zeros(1), 0.0)
     judged = held if held.any() else ~held
     evidence = model.evidence(t for t, j in zip(texts, judged) if j)
     model.slopes, model.offset = calibrate(evidence, y[judged], share)

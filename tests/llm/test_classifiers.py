@@ -33,6 +33,11 @@ def test_toxicity_on_held_out_texts():
     rows = list(texts(200, 2))
     scores = model.scores(t.encode() for _, t, _, _ in rows)
     assert np.mean([(s >= 0.7) == x for s, (_, _, _, x) in zip(scores, rows)]) > 0.95
+    # A toxic text stays toxic inside a long clean one.
+    clean = [t for _, t, _, x in rows if not x]
+    for among in (20, 100):
+        long = [" ".join([*clean[:among], t, *clean[among:]]).encode() for (_, t, _, x), s in zip(rows, scores) if x and s >= 0.7]
+        assert model.scores(long[:10]).min() >= 0.7
 
 
 def test_gradients_match_differences():

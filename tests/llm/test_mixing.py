@@ -20,7 +20,7 @@ def plain_targets(sizes, weights=(1, 2, 3), repeats=3):
 
 @pytest.mark.parametrize(
     "sizes",
-    [{"a": 10, "b": 10, "c": 10}, {"a": 900, "b": 1, "c": 2, "d": 7, None: 3}, {"a": 5}, {"a": 0, "b": 4}, {"é": 1, "z": 99, "Z": 3}],
+    [{"a": 10, "b": 10, "c": 10}, {"a": 900, "b": 1, "c": 2, "d": 7, None: 3}, {"a": 5}, {"a": 10, "b": 20}, dict.fromkeys("abcdef", 10), {"a": 0, "b": 4}, {"é": 1, "z": 99, "Z": 3}],
 )
 def test_targets_follow_capped_shares(spark, sizes):
     rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
