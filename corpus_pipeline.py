@@ -14,6 +14,7 @@ from carebeam.llm.jaccard_join import drop_near_duplicates
 from carebeam.llm.line_dedup import drop_repeated_lines
 from carebeam.llm.mixing import mix_sources, mixed_copies
 from carebeam.llm.quality import keep_good_texts
+from carebeam.llm.texts import free_name
 from carebeam.operators.store import materialize
 from carebeam.sources.tables import read_table
 
@@ -28,9 +29,19 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return keep_good_texts(docs, read_table(spark, folder, "labels"))
 
 
+# A document left with a smaller share of its text goes: what remains of a copy is torn out of context.
+LEAST_LEFT = 0.2
+
+
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut runs of lines that earlier documents hold."""
-    return _recounted(drop_repeated_lines(docs))
+    """Cut runs of lines that earlier documents hold, and drop documents made of them.
+
+    Null and blank texts are dropped too.
+    """
+    whole = free_name(docs.columns, "whole_length")
+    left = drop_repeated_lines(docs.withColumn(whole, F.char_length("text")))
+    enough = F.col("text").rlike(r"\S") & (F.char_length("text") >= LEAST_LEFT * F.col(whole))
+    return _recounted(left.where(enough).drop(whole))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
