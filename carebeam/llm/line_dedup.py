@@ -4,7 +4,8 @@ A run of two lines or more is as many overlapping pairs of neighbouring lines.
 A text's pairs do not depend on what stands around them, so a repeated run is
 found whole wherever it starts and ends. Pairs are matched by a short hash
 first; those that several documents hold are then told apart by a SHA-256
-digest of their bytes. The document with the smallest id keeps its copy.
+digest of their bytes. The document with the smallest id keeps its copy. Runs of a
+few words stay, since closing braces and the like repeat everywhere.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from carebeam.llm.texts import as_bytes, record_batch, row_texts, whole_rows, wi
 from carebeam.sources.tables import read_table
 
 
+# A repeated run of fewer words stays.
+LEAST_WORDS = 10
+
+
 def line_pairs(text: bytes | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """A text's lines, a hash of each line with the next, and which of these pairs are not blank."""
     lines = text.split(b"\n") if text else []
@@ -60,17 +65,28 @@ def repeated_pairs(docs: DataFrame) -> DataFrame:
     )
 
 
-def remaining_lines(text: bytes | None, repeated: list[int] | None) -> tuple[bytes | None, int, int]:
+def remaining_lines(
+    text: bytes | None, repeated: list[int] | None, least_words: int = LEAST_WORDS
+) -> tuple[bytes | None, int, int]:
     """A text without repeated runs of lines, its number of lines and how many went.
 
     Lines of pairs in ``repeated`` go, and so do later copies of a pair inside
-    the text that do not overlap its first one.
+    the text that do not overlap its first one. Between blank lines, runs of
+    fewer than ``least_words`` words stay. A blank line goes with the line
+    before it, so that the paragraphs left stay apart.
     """
     lines, pairs, filled = line_pairs(text)
     _, first, same = np.unique(pairs, return_index=True, return_inverse=True)
     again = np.arange(len(pairs)) > first[same] + 1
     again |= np.isin(pairs, np.array(repeated or [], np.int64).view(np.uint64))
     gone = covered_words(len(lines), np.flatnonzero(again & filled), 2)
+    blank = np.fromiter((not line.strip() for line in lines), bool, len(lines))
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], (gone & ~blank).astype(np.int8), [0]]))).tolist()
+    for first, end in zip(edges[::2], edges[1::2]):
+        if len(b" ".join(lines[first:end]).split()) < least_words:
+            gone[first:end] = False
+    for line in np.flatnonzero(gone & blank).tolist():
+        gone[line] = line > 0 and gone[line - 1]
     kept = b"\n".join(line for line, g in zip(lines, gone.tolist()) if not g)
     return (kept if gone.any() else text), len(lines), int(gone.sum())
 
@@ -80,10 +96,11 @@ def with_repeated_pairs(docs: DataFrame) -> DataFrame:
     return with_found(docs, repeated_pairs(docs))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without runs of lines that a smaller ``doc_id`` or the text itself holds already.
 
-    A run is two neighbouring lines or more; runs of blank lines only stay.
+    A run is two neighbouring lines or more and has ``least_words`` words at
+    least; runs of blank lines only stay.
     Rows stay, even if nothing of their text is left. Null and empty texts,
     single lines, and texts without repeats stay as they are; rows without an
     id are compared with none but themselves. Other columns pass unchanged.
@@ -95,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = zip(as_bytes(batch.column(place)), batch.column(len(columns)).to_pylist())
             arrays = list(batch.columns[:-1])
-            arrays[place] = pa.array([remaining_lines(*row)[0] for row in rows], pa.binary()).cast(pa.string())
+            arrays[place] = pa.array([remaining_lines(*row, least_words)[0] for row in rows], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
     return with_repeated_pairs(docs).mapInArrow(cut, docs.schema)

@@ -29,7 +29,7 @@ def test_agrees_with_comparing_all_runs(spark):
         rows.append((i, "\n".join(lines)))
     rows += [(100, None), (101, ""), (102, "\n" * 50), (103, "\n" * 50), (104, "x" * 100_000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, repeated int").repartition(5)
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs, least_words=0)
     assert cleaned.columns == docs.columns
     found = {r.doc_id: r.text for r in cleaned.collect()}
     assert found == plain_removal(rows)
@@ -47,11 +47,21 @@ def test_short_repeated_runs_go_whole(spark):
         rows.append((100 + i, "\n".join([f"other {i}", *run, f"last {i}"])))
     whole = "\n".join(f"copied {k}" for k in range(40))
     rows += [(200, whole), (201, whole)]
-    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()}
     assert found == dict(rows) | own | {201: ""}
 
 
 def test_copies_inside_a_text_leave_the_first():
-    assert remaining_lines(b"a\nb\nc\na\nb\nd", None) == (b"a\nb\nc\nd", 6, 2)
-    assert remaining_lines(b"a\na\na", None) == (b"a\na\na", 3, 0)
-    assert remaining_lines(b"a\na\na\na", None) == (b"a\na", 4, 2)
+    assert remaining_lines(b"a\nb\nc\na\nb\nd", None, 0) == (b"a\nb\nc\nd", 6, 2)
+    assert remaining_lines(b"a\na\na", None, 0) == (b"a\na\na", 3, 0)
+    assert remaining_lines(b"a\na\na\na", None, 0) == (b"a\na", 4, 2)
+
+
+def test_code_keeps_its_braces_and_paragraphs_stay_apart(spark):
+    code = "if (a) {{\n  for (b) {{\n    {}();\n  }}\n}}\n"
+    notice = "Copyright of this page rests with its authors.\nAll rights are reserved by them.\n"
+    rows = [(i, code.format(f"first{i}") + code.format(f"second{i}") + f"\n{notice}\nText {i}") for i in range(4)]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1]
+    for i in range(1, 4):
+        assert found[i].count("}") == 4 and "Copyright" not in found[i] and found[i].endswith(f"\n\nText {i}")
