@@ -59,6 +59,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def finished_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write finished, in order; none without ``path``."""
+    root, fs = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+    return [name for name in names if is_complete(spark, f"{path.rstrip('/')}/{name}")]
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest finished version folder of a layer, or None."""
     root, fs = _fs(spark, path)

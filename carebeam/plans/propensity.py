@@ -1,112 +1,25 @@
-"""Patient identity clusters and a follow-up propensity model.
-
-Identity: patient rows that denote one person despite case, accents (composed
-or decomposed), spacing, punctuation, small spelling differences or the
-shape their birth date was typed in. Every row gets a blocking key from its
-birth date (already parsed, so date shapes agree) and the Soundex codes of
-its normalised name tokens; rows sharing a key form a cluster. The key is a
-per-row expression, so clustering is one aggregate and one join, with no
-comparison of pairs.
-
-Propensity: a logistic regression over specialty, reason, doctor and age at
-visit, trained on a deterministic hash split of the labelled silver rows, its
-L2 strength chosen on a validation bucket. Every visit is scored, with or
-without a follow-up flag; labelled ones the model never saw are marked.
+"""A model of which visits are flagged for follow-up.
+
+A logistic regression over specialty, reason, doctor and age at visit, trained
+on a deterministic hash split of the labelled silver rows, its L2 strength
+chosen on a validation bucket. Every visit is scored, with or without a
+follow-up flag; labelled ones the model never saw are marked.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import age_in_full_years
 from carebeam.operators.store import materialize
-from carebeam.plans.gold import dim_patients
 from carebeam.plans.silver import silver_from_feed
 from carebeam.session import scratch_path
 
-# Latin letters with a stroke, which have no canonical decomposition.
-STROKED = {"ł": "l", "ø": "o", "đ": "d", "ħ": "h", "ı": "i", "ŧ": "t"}
-
-
-def _folding_table() -> tuple[str, str]:
-    """Lower-case accented Latin letters (U+00C0-U+017F) and their base letters.
-
-    Built by rule: a letter whose canonical decomposition starts with an
-    ASCII letter folds to that letter; stroked letters fold as listed.
-    """
-    src, dst = [], []
-    for code in range(0x00C0, 0x0180):
-        ch = chr(code)
-        if ch != ch.lower():
-            continue
-        base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and "a" <= base <= "z":
-            src.append(ch)
-            dst.append(base)
-    for ch, base in STROKED.items():
-        src.append(ch)
-        dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-ACCENTED, FOLDED = _folding_table()
-
-
-def name_tokens(name: Column) -> Column:
-    """Lower-case letters-only tokens of a name, accents and marks removed."""
-    s = F.lower(name)
-    s = F.regexp_replace(s, r"\p{M}+", "")
-    s = F.translate(s, ACCENTED, FOLDED)
-    s = F.regexp_replace(s, "ß", "ss")
-    s = F.regexp_replace(s, "æ", "ae")
-    s = F.regexp_replace(s, "œ", "oe")
-    s = F.regexp_replace(s, r"[^a-z]+", " ")
-    s = F.trim(s)
-    return F.when(s != "", F.split(s, " "))
-
-
-def identity_key(name: Column, birth: Column) -> Column:
-    """Birth date and the Soundex code of each name token, or the normalised name without a birth date."""
-    tokens = name_tokens(name)
-    codes = F.array_join(F.transform(tokens, lambda t: F.soundex(t)), " ")
-    joined = F.array_join(tokens, " ")
-    return F.when(
-        birth.isNotNull() & tokens.isNotNull(),
-        F.concat(F.date_format(birth, "yyyy-MM-dd"), F.lit("|"), codes),
-    ).when(tokens.isNotNull(), F.concat(F.lit("no-birth-date|"), joined))
-
-
-def cluster_patients(patients: DataFrame) -> DataFrame:
-    """Each patient row with cluster_id (smallest patient_id sharing its key) and cluster_size."""
-    keyed = patients.withColumn("identity_key", identity_key(F.col("patient_name"), F.col("date_of_birth")))
-    named = keyed.where(F.col("identity_key").isNotNull())
-    clusters = named.groupBy("identity_key").agg(
-        F.min("patient_id").alias("cluster_id"),
-        F.count(F.lit(1)).alias("cluster_size"),
-    )
-    joined = keyed.join(clusters, "identity_key", "left")
-    return joined.select(
-        "patient_id",
-        "patient_name",
-        "date_of_birth",
-        "gender",
-        F.coalesce("cluster_id", "patient_id").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1).cast("long")).alias("cluster_size"),
-        "identity_key",
-    )
-
-
-def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return cluster_patients(dim_patients(silver_from_feed(spark, folder)))
-
-
 # Labelled visits are split by a hash of their key into five buckets: one is held
 # out to judge the model, one validates the regularisation strength, three train.
 SPLIT_BUCKETS = 5
