@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import epoch_micros
+from carebeam.functions.codes import standardize_follow_up, standardize_gender
 from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import null_if_token
+from carebeam.plans.bronze import normalize_null_tokens
 from carebeam.plans.gold import attach_keys, dim_doctors
 from carebeam.plans import sql_text
 from carebeam.plans.silver import silver_from_feed, unparsed_dates
-from carebeam.schemas import FEED_SCHEMA
+from carebeam.schemas import FEED_SCHEMA, RECORD_FIELDS
 from carebeam.sources.tables import read_feed
 
 LATE_AFTER_HOURS = 720
@@ -123,6 +125,48 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return row.select(stacked.alias("m")).select("m.*")
 
 
+def quality_scores(feed: DataFrame, silver: DataFrame) -> DataFrame:
+    """Completeness, validity, uniqueness and their mean in percent for each delivered file.
+
+    ``silver`` is the cleaned feed. Rows are reduced to a few numbers before
+    anything is shuffled, and a record delivered again counts once.
+    """
+    read = with_parsed_dates(normalize_null_tokens(feed), {"__born": "patient_dob", "__visit": "appointment_datetime"})
+    cleaned = {
+        "patient_dob": F.col("__born"),
+        "appointment_datetime": F.col("__visit"),
+        "patient_gender": standardize_gender(F.col("patient_gender")),
+        "follow_up": standardize_follow_up(F.col("follow_up")),
+    }
+    present = lambda columns: sum((c.isNotNull().cast("int") for c in columns), F.lit(0))
+    numbers = read.select(
+        "batch_file",
+        "line_no",
+        present(F.col(c) for c in RECORD_FIELDS).alias("filled"),
+        present(F.col(c) for c in cleaned).alias("typed"),
+        present(cleaned.values()).alias("valid"),
+    )
+    one = numbers.groupBy("batch_file", "line_no").agg(*[F.max(c).alias(c) for c in ("filled", "typed", "valid")])
+    files = one.groupBy("batch_file").agg(
+        F.count(F.lit(1)).alias("records"), *[F.sum(c).alias(c) for c in ("filled", "typed", "valid")]
+    )
+    kept = silver.groupBy("batch_file").agg(F.count(F.lit(1)).alias("kept"))
+    shares = files.join(kept, "batch_file", "left").select(
+        "batch_file",
+        "records",
+        (F.col("filled") / (F.col("records") * len(RECORD_FIELDS))).alias("completeness"),
+        F.when(F.col("typed") > 0, F.col("valid") / F.col("typed")).alias("validity"),
+        (F.coalesce("kept", F.lit(0)) / F.col("records")).alias("uniqueness"),
+    )
+    total = F.col("completeness") + F.coalesce("validity", F.lit(0.0)) + F.col("uniqueness")
+    return shares.withColumn("quality_score", 100 * total / F.when(F.col("validity").isNull(), 2).otherwise(3))
+
+
+def feed_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete, readable and new the records of each delivered file are."""
+    return quality_scores(read_feed(spark, folder), silver_from_feed(spark, folder))
+
+
 # DuckDB statements stating what the reports above return, for checking them.
 
 FEED_FILE_MANIFEST_SQL = """

@@ -36,8 +36,14 @@ LAYERS = (
 )
 
 
-def run_layers(feed: DataFrame, root: str, ingested_at: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Write every layer under ``root``; returns each stored layer read back."""
+def run_layers(
+    feed: DataFrame, root: str, ingested_at: dt.datetime | None = None, database: str | None = None
+) -> dict[str, DataFrame]:
+    """Write every layer under ``root``; returns each stored layer read back.
+
+    The warehouse tables go to ``database``, or to the session's warehouse
+    database if it is None.
+    """
     spark = feed.sparkSession
     ts = ingested_at or run_timestamp()
     bronze = store_bronze(feed, root, ts)
@@ -47,7 +53,7 @@ def run_layers(feed: DataFrame, root: str, ingested_at: dt.datetime | None = Non
     rejected = store_rejected(silver, root)
     gold = store_gold(read_silver(spark, root), root)
     published = published_from(read_silver(spark, root), gold["doctors"], gold["appointments"])
-    warehouse = publish(published, root)
+    warehouse = publish(published, root, database)
     return {
         "bronze": bronze,
         "silver": silver,

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import age_in_full_years, epoch_micros, month_label
+from carebeam.functions.keys import patient_key
 from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.sequence import next_distinct, with_previous
 from carebeam.operators.shares import top_per_group
+from carebeam.plans.dashboard import with_visit_interval
 from carebeam.plans.reports import facts_for_reports
+from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.sql_text import rate, with_silver
 
 SECONDS_PER_DAY = 86400.0
@@ -33,6 +36,44 @@ def dated(facts: DataFrame) -> DataFrame:
     )
 
 
+def schedule_gaps(visits: DataFrame) -> DataFrame:
+    """Idle time of each doctor and day from ``doctor_name``, ``start_time`` and ``end_time``.
+
+    A gap opens where a visit starts after all earlier ones of the day have
+    ended; the latest end so far covers overlapping and nested visits. A visit
+    belongs to the day on which it starts. Visits without a doctor or time are
+    left out.
+    """
+    known = visits.where("doctor_name IS NOT NULL AND start_time IS NOT NULL").select(
+        "doctor_name", F.to_date("start_time").alias("visit_date"), "start_time", "end_time"
+    )
+    earlier = (
+        Window.partitionBy("doctor_name", "visit_date").orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    idle = epoch_micros(F.col("start_time")) - epoch_micros(F.max("end_time").over(earlier))
+    minutes = lambda micros: F.coalesce(micros / 60_000_000, F.lit(0.0))
+    return (
+        known.withColumn("idle", idle)
+        .withColumn("idle", F.when(F.col("idle") > 0, F.col("idle")))
+        .groupBy("doctor_name", "visit_date")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.min("start_time").alias("first_start"),
+            F.max("end_time").alias("last_end"),
+            F.count("idle").alias("gaps"),
+            minutes(F.sum("idle")).alias("idle_minutes"),
+            minutes(F.max("idle")).alias("longest_gap_minutes"),
+        )
+    )
+
+
+def doctor_schedule_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Idle time between the visits of each doctor and day."""
+    silver = silver_from_feed(spark, folder)
+    keyed = silver.withColumn("patient_id", patient_key(F.col("patient_name"), F.col("date_of_birth")))
+    return schedule_gaps(with_visit_interval(keyed))
+
+
 def doctor_monthly_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     facts = dated(facts_for_reports(spark, folder, doctor_ids=True))
     agg = facts.groupBy("doctor_id", "month").agg(

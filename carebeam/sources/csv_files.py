@@ -1,33 +1,117 @@
-"""Reading delivered CSV text files from storage into the line table the parser takes.
-
-Each file is read whole (``wholetext``) and split into its physical lines
-with ``posexplode``, so every line keeps its exact 1-based line number and its
-file path. Files are parsed in parallel, one file per task; a single
-delivered file must fit in a task's memory, which holds for clinic exports of
-a few megabytes each. The lines then go through the same quote-aware split,
-repair and quarantine as the landed ``feed_lines`` table.
+"""Reading delivered CSV files of any size, with the line each record starts on.
+
+Spark cuts large files into byte ranges and reads them in parallel. Whether a
+range starts inside a quoted field, and on which line, follows from the number
+of quotes and lines in the ranges before it: a table with one row per range. A
+line starts a record when an even number of quotes stands before it in the file.
+Records are put together inside their range; only those that reach into the next
+one are shuffled once more. The result does not depend on how files are cut.
+
+``read_lines`` and ``read_csv_records`` are for the appointment exports, whose
+fields are mostly written without quotes: there every line stands for itself,
+so that a stray quote spoils one line and not the rest of the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carebeam.sources.text_lines import classify, malformed, records, split_lines
+from carebeam.functions.nulls import null_if_token, strip_white_space
+from carebeam.operators.store import materialize
+from carebeam.sources.text_lines import classify, drop_carriage_return, malformed, records, split_lines, split_outside_quotes, unquote
+
+RANGE = ("source_file", "range_start")
+
+
+def _ranged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with the byte range they were read in, their number in it and the quotes up to their end."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    )
+    quotes = F.char_length("line") - F.char_length(F.replace("line", F.lit('"'), F.lit("")))
+    inside = Window.partitionBy(*RANGE).orderBy("at")
+    return lines.withColumn("quotes", quotes).withColumns(
+        {"place": F.row_number().over(inside), "quotes_through": F.sum("quotes").over(inside)}
+    )
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their number in the file and whether a record starts on them."""
+    lines = _ranged_lines(spark, path)
+    ranges = materialize(
+        lines.groupBy(*RANGE).agg(F.count(F.lit(1)).alias("lines"), F.sum("quotes").alias("quotes")), "csv-ranges"
+    )
+    before = Window.partitionBy("source_file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0)).alias(f"{column}_before")
+    placed = lines.join(ranges.select(*RANGE, earlier("lines"), earlier("quotes")), list(RANGE))
+    return placed.select(
+        *RANGE,
+        (F.col("lines_before") + F.col("place")).alias("line_no"),
+        "line",
+        ((F.col("quotes_before") + F.col("quotes_through") - F.col("quotes")) % 2 == 0).alias("starts"),
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(source_file, line_no, line) for every physical line of the files under ``path``."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
-    )
-    # A final newline ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return _numbered_lines(spark, path).select("source_file", "line_no", "line")
 
 
 def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Records and quarantined lines from delivered CSV files under ``path``."""
+    """Records and quarantined lines from appointment exports under ``path``."""
     classified = classify(split_lines(read_lines(spark, path)))
     return records(classified), malformed(classified)
+
+
+def _joined(parts: Column) -> Column:
+    """The texts of (position, text) pairs in order, with the line feeds between them."""
+    return F.array_join(F.transform(F.array_sort(parts), lambda part: part["text"]), "\n")
+
+
+def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """(source_file, start_line, text) for every record, line feeds inside quotes included."""
+    inside = Window.partitionBy(*RANGE).orderBy("line_no")
+    started = F.last(F.when(F.col("starts"), F.col("line_no")), ignorenulls=True).over(inside)
+    pieces = (
+        _numbered_lines(spark, path)
+        .withColumn("start_line", started)
+        .groupBy(*RANGE, "start_line")
+        .agg(F.min("line_no").alias("first_line"), _joined(F.collect_list(F.struct("line_no", F.col("line").alias("text")))).alias("text"))
+        .withColumn("last_start", F.max("start_line").over(Window.partitionBy(*RANGE)))
+    )
+    pieces = materialize(pieces, "csv-records")
+    # What is left open at a range's end, and what the next ranges add to it.
+    at_edge = F.col("start_line").isNull() | (F.col("start_line") == F.col("last_start"))
+    so_far = Window.partitionBy("source_file").orderBy("first_line")
+    edges = (
+        pieces.where(at_edge)
+        .withColumn("start_line", F.last("start_line", ignorenulls=True).over(so_far))
+        .groupBy("source_file", "start_line")
+        .agg(_joined(F.collect_list(F.struct("first_line", "text"))).alias("text"))
+    )
+    return pieces.where(~at_edge).select("source_file", "start_line", "text").unionByName(edges)
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Records of the CSV files under ``path`` as text columns, and those with too many fields.
+
+    The first table has ``source_file``, ``start_line`` and ``columns``. Fields
+    keep their white space and line breaks; null tokens become null, and so do
+    fields missing at the end of a record. The second table has
+    ``source_file``, ``start_line``, ``text`` and ``field_count``. Line 1 is
+    skipped with ``header``, and so are blank lines between records. A quote
+    that is never closed makes one record of the rest of its file.
+    """
+    texts = read_record_texts(spark, path).withColumn("text", drop_carriage_return(F.col("text")))
+    content = texts.where((strip_white_space(F.col("text")) != "") & (F.col("start_line") > int(header)))
+    split = content.withColumn("fields", split_outside_quotes(F.col("text")))
+    fits = F.size("fields") <= len(columns)
+    values = [null_if_token(unquote(F.get("fields", F.lit(i)))).alias(name) for i, name in enumerate(columns)]
+    surplus = split.where(~fits).select("source_file", "start_line", "text", F.size("fields").alias("field_count"))
+    return split.where(fits).select("source_file", "start_line", *values), surplus

@@ -107,9 +107,12 @@ def malformed(classified: DataFrame) -> DataFrame:
 def repairs(classified: DataFrame) -> DataFrame:
     """Lines repaired by joining the split date, rebuilt with their original quoting."""
     fixed = classified.where(F.col("status") == "repaired")
+    fields = F.col("fields")
+    date = F.concat_ws(" ", F.get(fields, DATE_FIELD), F.get(fields, DATE_FIELD + 1))
+    rebuilt = F.concat(F.slice(fields, 1, DATE_FIELD), F.array(date), F.slice(fields, DATE_FIELD + 3, FIELD_COUNT))
     return fixed.select(
         "source_file",
         "line_no",
-        F.concat_ws(",", F.col("record")).alias("repaired_line"),
+        F.concat_ws(",", rebuilt).alias("repaired_line"),
         "field_count",
     )

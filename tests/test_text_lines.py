@@ -39,6 +39,13 @@ def test_split_repair_pad_and_quarantine(spark):
     assert fixed[4].field_count == 11
 
 
+def test_repaired_line_keeps_the_quotes_of_the_date(spark):
+    line = 'Ann,1980-01-02,F,"July 22",2021 10:00 AM,Dr. A,ENT,x,y,"z, z",Yes'
+    c = classify(split_lines(lines_df(spark, [line])))
+    assert repairs(c).first().repaired_line == line.replace('"July 22",2021', '"July 22" 2021')
+    assert records(c).first().appointment_datetime == "July 22 2021 10:00 AM"
+
+
 def test_odd_quote_counts_toggle_left_to_right(spark):
     line = 'A,"b,c,d,e,f,g,h,i,j'
     c = classify(split_lines(lines_df(spark, [line])))
