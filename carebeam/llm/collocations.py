@@ -2,8 +2,8 @@
 
 Counts are kept as stripes: a prefix of words keys the words that follow it,
 each with its count. Tasks fill stripes for the texts they read, and equal
-stripes are added up element by element. A stripe travels in a few parts by
-follower, so that a very frequent word is not one task's work. The stripe of the
+stripes are added up element by element. Stripes of very frequent words travel in
+parts by follower, so that none is one task's work. The stripe of the
 empty prefix counts single words and its total is the number of all words.
 Everything else comes from the same table: counts of longer phrases, of their
 parts, and the largest count among a phrase's extensions.
@@ -46,8 +46,10 @@ END = b"."
 
 # Cells a task holds before it hands them on.
 HELD_CELLS = 500_000
-# Parts of a stripe, by follower.
-STRIPE_PARTS = 8
+# A word with more than this share of all words is very frequent; there are fewer than 1,000 of them.
+FREQUENT_SHARE = 0.001
+# Parts of the stripes of very frequent words, and of the stripe of the empty prefix.
+STRIPE_PARTS, ROOT_PARTS = 32, 1024
 
 STRIPES = pa.schema(
     [("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("words", pa.string()), ("counts", pa.list_(pa.int64()))]
@@ -105,14 +107,26 @@ def stretches(texts: DataFrame, known: Broadcast) -> DataFrame:
     return texts.mapInArrow(cut, "lang string, text string")
 
 
-def stripes(texts: DataFrame, length: int, known: Broadcast | None = None) -> DataFrame:
-    """Cells of the stripes whose prefix has ``length - 1`` words: ``lang``, ``prefix``, ``word``, ``n``."""
+def very_frequent(words: DataFrame, share: float = FREQUENT_SHARE) -> set[tuple[str, bytes]]:
+    """Language and text of the ``words`` that have more than ``share`` of all occurrences."""
+    total = words.agg(F.sum("n")).first()[0] or 0
+    return {(r.lang, r.word.encode()) for r in words.where(F.col("n") > share * total).select("lang", "word").collect()}
+
+
+def stripes(
+    texts: DataFrame, length: int, known: Broadcast | None = None, hot: set[tuple[str, bytes]] = frozenset()
+) -> DataFrame:
+    """Cells of the stripes whose prefix has ``length - 1`` words: ``lang``, ``prefix``, ``word``, ``n``.
+
+    Stripes whose first word is in ``hot`` are dealt out in parts.
+    """
 
     def packed(lang: str, counted: Counter) -> pa.RecordBatch:
         held = defaultdict(lambda: ([], []))
         for phrase, n in counted.items():
             prefix, _, word = phrase.rpartition(b" ")
-            words, counts = held[prefix, zlib.crc32(word) % STRIPE_PARTS]
+            parts = ROOT_PARTS if length == 1 else STRIPE_PARTS if (lang, prefix.partition(b" ")[0]) in hot else 1
+            words, counts = held[prefix, zlib.crc32(word) % parts]
             words.append(word)
             counts.append(n)
         prefixes = pa.array([prefix for prefix, _ in held], pa.binary()).cast(pa.string())
@@ -159,13 +173,14 @@ def frequent_stripes(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     words = materialize(stripes(texts, 1), "stripes")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    hot = very_frequent(words)
     found, level = None, words
     for length in range(1, longest + 1):
         if length > 1:
             known = frequent_map(level, length - 1)
             if length == 3:
                 texts = materialize(stretches(texts, known), "frequent-stretches")
-            level = stripes(texts, length, known)
+            level = stripes(texts, length, known, hot)
         level = level.where(F.col("n") >= least).select("lang", "prefix", "word", phrase, F.lit(length).alias("length"), "n")
         level = materialize(level, "stripes")
         found = level if found is None else found.unionByName(level)
