@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import add_minutes, age_by_calendar_year, as_date, iso_week, visit_duration_minutes, weekday_name
-from carebeam.plans.gold import Gold, build_gold
+from carebeam.plans.gold import Gold, dim_patients, gold_from_feed
 from carebeam.plans.reports import date_bounds_of
 from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.sql_text import with_silver
@@ -91,7 +91,7 @@ def filter_visits(
 
 
 def _view(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics_view(build_gold(silver_from_feed(spark, folder), stored=True))
+    return analytics_view(gold_from_feed(spark, folder))
 
 
 def weekday_hour(filtered: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def appointment_timeline(spark: SparkSession, folder: str, doctor: str = ALL_DOC
 
 
 def visit_end_time(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    facts = build_gold(silver_from_feed(spark, folder), stored=True).facts
+    facts = gold_from_feed(spark, folder).facts
     return with_visit_interval(facts, seed).select("appointment_id", "start_time", "duration_minutes", "end_time")
 
 
@@ -150,7 +150,7 @@ def patient_ages(patients: DataFrame, as_of: dt.date | str | None = None) -> Dat
 
 
 def patient_age(spark: SparkSession, folder: str, as_of: dt.date | str | None = None) -> DataFrame:
-    patients = build_gold(silver_from_feed(spark, folder), numbered=False).patients
+    patients = dim_patients(silver_from_feed(spark, folder))
     return patient_ages(patients, as_of)
 
 

@@ -6,9 +6,9 @@ Keys:
   fact row directly, so attaching it needs no join against the large
   patient dimension.
 * ``doctor_id`` numbers distinct (name, specialty) pairs by first appearance.
-  Facts get it through a null-safe equi-join with the small doctor dimension;
-  adaptive execution measures that side at run time and broadcasts it when it
-  is under the broadcast threshold, else keeps a sort-merge join.
+  Facts get it through a null-safe equi-join with the stored doctor dimension,
+  whose size Spark knows: it is broadcast under the broadcast threshold, so that
+  facts are not shuffled, and joined by sort and merge beyond it.
 * ``appointment_id`` numbers facts by (doctor_id, source order) with a
   range-partitioned dense numbering, never a single-partition window.
 """
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from carebeam.functions.keys import patient_key
 from carebeam.operators.dedup import keep_first
 from carebeam.operators.numbering import dense_number, first_seen_number
-from carebeam.operators.store import materialize, write_layer
-from carebeam.plans.silver import read_silver, silver_from_feed
+from carebeam.operators.store import has_layer, materialize, read_layer, write_layer
+from carebeam.plans.silver import copy_path, read_silver, silver_from_feed
 from carebeam.plans.sql_text import with_silver
 from carebeam.schemas import SOURCE_ORDER
 from carebeam.session import lake_dir
@@ -161,7 +161,7 @@ def build_gold(silver: DataFrame, numbered: bool = True, stored: bool = False) -
     """
     if numbered and not stored:
         silver = materialize(silver, "silver")
-    doctors = dim_doctors(silver)
+    doctors = materialize(dim_doctors(silver), "doctors")
     keyed = attach_keys(silver, doctors)
     gold = Gold(silver=silver, patients=dim_patients(silver), doctors=doctors, keyed=keyed)
     if numbered:
@@ -169,6 +169,18 @@ def build_gold(silver: DataFrame, numbered: bool = True, stored: bool = False) -
     return gold
 
 
+def gold_from_feed(spark: SparkSession, folder: str) -> Gold:
+    """Gold of the landed feed with numbered facts, as reports read it: stored once per input."""
+    silver = silver_from_feed(spark, folder)
+    doctors, facts = (copy_path(spark, folder, layer) for layer in ("doctors", "facts"))
+    if not has_layer(spark, facts):
+        gold = build_gold(silver, stored=True)
+        write_layer(gold.doctors, doctors)
+        write_layer(gold.numbered, facts)
+    numbered = read_layer(spark, facts)
+    return Gold(silver, dim_patients(silver), read_layer(spark, doctors), numbered.drop("appointment_id"), numbered)
+
+
 def gold_path(root: str, table: str) -> str:
     return f"{root}/gold/{table}"
 
@@ -219,7 +231,7 @@ def fact_appointments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def appointment_numbering_job(spark: SparkSession, folder: str) -> DataFrame:
-    gold = build_gold(silver_from_feed(spark, folder), stored=True)
+    gold = gold_from_feed(spark, folder)
     return gold.numbered.select("batch_file", "line_no", "appointment_id")
 
 

@@ -16,6 +16,7 @@ from carebeam.functions.dates import with_parsed_dates
 from carebeam.functions.nulls import null_if_token
 from carebeam.plans.bronze import normalize_null_tokens
 from carebeam.plans.gold import attach_keys, dim_doctors
+from carebeam.operators.store import materialize
 from carebeam.plans import sql_text
 from carebeam.plans.silver import silver_from_feed, unparsed_dates
 from carebeam.schemas import FEED_SCHEMA, RECORD_FIELDS
@@ -106,7 +107,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("silver_rows"),
         F.count_if(F.col("patient_name").isNull()).alias("rejected_rows"),
     )
-    fact_rows = attach_keys(silver, dim_doctors(silver)).agg(F.count(F.lit(1)).alias("fact_rows"))
+    fact_rows = attach_keys(silver, materialize(dim_doctors(silver), "doctors")).agg(F.count(F.lit(1)).alias("fact_rows"))
     unparsed = unparsed_dates(spark, folder).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("v"))
     row = feed_rows.crossJoin(silver_counts).crossJoin(fact_rows).crossJoin(unparsed.withColumnRenamed("v", "unparsed"))
     metrics = [

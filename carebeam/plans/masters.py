@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carebeam.operators.store import has_layer, read_layer, write_layer
 from carebeam.functions.keys import patient_key
-from carebeam.plans.gold import build_gold, published_patients
+from carebeam.plans.gold import dim_doctors, published_patients
 from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.warehouse import cut_text
 from carebeam.session import lake_dir, run_timestamp
@@ -104,6 +104,6 @@ def patient_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def doctor_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Add doctors first seen in this feed to the doctor master and store the result."""
-    doctors = build_gold(silver_from_feed(spark, folder), numbered=False).doctors
+    doctors = dim_doctors(silver_from_feed(spark, folder))
     master, path = current_master(read_doctor_master(spark, folder), "doctor_master")
     return write_layer(merge_doctors(master, doctors, run_timestamp()), path)

@@ -15,7 +15,7 @@ from carebeam.functions.calendar import month_label
 from carebeam.functions.keys import patient_key
 from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.shares import count_share
-from carebeam.plans.gold import build_gold
+from carebeam.plans.gold import build_gold, dim_doctors, dim_patients
 from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.sql_text import rate, with_silver
 from carebeam.plans.warehouse import cut_text, report_facts
@@ -61,7 +61,7 @@ def follow_up_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
 
 def specialty_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Doctors per specialty of the published doctors table."""
-    doctors = cut_text(build_gold(silver_from_feed(spark, folder), numbered=False).doctors, "doctors")
+    doctors = cut_text(dim_doctors(silver_from_feed(spark, folder)), "doctors")
     return doctors.groupBy("specialty").agg(F.count(F.lit(1)).alias("doctor_count"))
 
 
@@ -109,7 +109,7 @@ def kpi_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def doctor_options(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct doctor names ordered by their smallest doctor_id."""
-    doctors = build_gold(silver_from_feed(spark, folder), numbered=False).doctors
+    doctors = dim_doctors(silver_from_feed(spark, folder))
     names = doctors.where(F.col("doctor_name").isNotNull()).groupBy("doctor_name").agg(
         F.min("doctor_id").alias("first_doctor_id")
     )
@@ -137,13 +137,13 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def specialty_share(spark: SparkSession, folder: str) -> DataFrame:
     """Doctors per specialty and their share of all doctor rows."""
-    doctors = build_gold(silver_from_feed(spark, folder), numbered=False).doctors
+    doctors = dim_doctors(silver_from_feed(spark, folder))
     return count_share(doctors, "specialty", "doctor_count")
 
 
 def gender_share(spark: SparkSession, folder: str) -> DataFrame:
     """Patient rows per gender and their share of all patient rows."""
-    patients = build_gold(silver_from_feed(spark, folder), numbered=False).patients
+    patients = dim_patients(silver_from_feed(spark, folder))
     return count_share(patients, "gender", "patient_count")
 
 

@@ -87,6 +87,12 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, silver_path(root), SILVER_SCHEMA)
 
 
+def copy_path(spark: SparkSession, folder: str, layer: str) -> str:
+    """Where a layer's copy for the landed feed as it is now belongs."""
+    fingerprint = input_fingerprint(read_feed(spark, folder))
+    return f"{lake_dir(spark)}/{layer}_by_input/rules{CLEANING_RULES_VERSION}-{fingerprint}"
+
+
 def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Silver of the landed feed, as reports read it: stored once per input.
 
@@ -95,10 +101,9 @@ def silver_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     later jobs over the same files read that copy instead of cleaning the raw
     text again. Changed files or rules give a new key and a new copy.
     """
-    feed = read_feed(spark, folder)
-    path = f"{lake_dir(spark)}/silver_by_input/rules{CLEANING_RULES_VERSION}-{input_fingerprint(feed)}"
+    path = copy_path(spark, folder, "silver")
     if not has_layer(spark, path):
-        write_layer(to_silver(to_bronze(feed)), path, SILVER_SCHEMA)
+        write_layer(to_silver(to_bronze(read_feed(spark, folder))), path, SILVER_SCHEMA)
     return read_layer(spark, path, SILVER_SCHEMA)
 
 

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from carebeam.functions.keys import patient_key
 from carebeam.operators.store import new_version
 from carebeam.operators.checks import column_audit, key_violations, orphan_keys, union_all
-from carebeam.plans.gold import Gold, build_gold, published_patients
-from carebeam.plans.silver import silver_from_feed
+from carebeam.plans.gold import Gold, gold_from_feed, published_patients
 from carebeam.plans.sql_text import with_silver
 from carebeam.schemas import WAREHOUSE_FOREIGN_KEYS, WAREHOUSE_TABLES, text_limits
 from carebeam.session import lake_dir
@@ -154,7 +153,7 @@ def publish(published: Published, root: str, database: str | None = None) -> dic
 
 
 def published_from_feed(spark: SparkSession, folder: str) -> Published:
-    return to_published(build_gold(silver_from_feed(spark, folder), stored=True))
+    return to_published(gold_from_feed(spark, folder))
 
 
 def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,13 +163,13 @@ def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    gold = build_gold(silver_from_feed(spark, folder), stored=True)
+    gold = gold_from_feed(spark, folder)
     tables = {"patients": gold.patients, "doctors": gold.doctors, "appointments": gold.facts}
     return key_checks(tables)
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    gold = build_gold(silver_from_feed(spark, folder), stored=True)
+    gold = gold_from_feed(spark, folder)
     tables = {"patients": gold.patients, "doctors": gold.doctors, "appointments": gold.facts}
     return orphan_checks(tables)
 

@@ -45,3 +45,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     for schema in schemas:
         assert "note:" not in schema and "appointment_location:" not in schema
         assert "appointment_datetime:" in schema
+
+
+def test_doctor_ids_are_attached_without_shuffling_facts(spark, data_dir):
+    from carebeam.plans.dashboard import weekly_appointments
+    from carebeam.plans.gold import fact_appointments_job, gold_from_feed
+
+    plan = fact_appointments_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    # A second report reads the numbered facts that the first one stored.
+    weekly_appointments(spark, f"{data_dir}/sf0.001")
+    files = gold_from_feed(spark, f"{data_dir}/sf0.001").numbered.inputFiles()
+    assert gold_from_feed(spark, f"{data_dir}/sf0.001").numbered.inputFiles() == files
