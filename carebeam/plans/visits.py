@@ -8,18 +8,22 @@ that number, so a patient with very many visits is not confined to one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeam.functions.calendar import age_in_full_years, epoch_micros, month_label
 from carebeam.functions.keys import patient_key
 from carebeam.functions.rates import rounded_percentage
+from carebeam.operators.dedup import keep_first
 from carebeam.operators.sequence import next_distinct, with_previous
 from carebeam.operators.shares import top_per_group
 from carebeam.plans.dashboard import with_visit_interval
 from carebeam.plans.reports import facts_for_reports
 from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.sql_text import rate, with_silver
+from carebeam.sources.tables import read_feed
 
 SECONDS_PER_DAY = 86400.0
 RETURN_WINDOW_SECONDS = 30 * 86400
@@ -74,6 +78,35 @@ def doctor_schedule_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return schedule_gaps(with_visit_interval(keyed))
 
 
+def overdue_patients(facts: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Patients whose latest visit asked for a return and lies over ``days`` days before ``as_of``.
+
+    Any later visit counts as the return, also one after ``as_of``. Visits
+    without a time and patients without a name are left out.
+    """
+    known = facts.where("appointment_datetime IS NOT NULL AND patient_name IS NOT NULL")
+    latest = keep_first(known, ["patient_id"], [F.col("appointment_datetime").desc()])
+    waiting = F.lit(as_of.isoformat(" ")).cast("timestamp_ntz") - F.col("appointment_datetime")
+    return latest.where(F.col("follow_up") & (waiting > F.make_dt_interval(F.lit(days)))).select(
+        "patient_id",
+        "patient_name",
+        "date_of_birth",
+        F.col("appointment_datetime").alias("last_visit"),
+        "doctor_name",
+        "specialty",
+        "location",
+        "reason",
+        F.extract(F.lit("DAY"), waiting).cast("long").alias("days_waiting"),
+    )
+
+
+def overdue_follow_ups(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients to call when the latest file arrived."""
+    facts = facts_for_reports(spark, folder)
+    as_of = read_feed(spark, folder).agg(F.max("received_at")).first()[0]
+    return overdue_patients(facts, as_of or dt.datetime.min)
+
+
 def doctor_monthly_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     facts = dated(facts_for_reports(spark, folder, doctor_ids=True))
     agg = facts.groupBy("doctor_id", "month").agg(
@@ -315,3 +348,12 @@ FROM (SELECT specialty,
       FROM report)
 GROUP BY 1, 2"""
 )
+
+OVERDUE_FOLLOW_UPS_SQL = with_silver(
+    """SELECT patient_id, patient_name, date_of_birth, appointment_datetime AS last_visit, doctor_name, specialty, location, reason,
+  date_part('day', as_of - appointment_datetime) AS days_waiting
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY appointment_datetime DESC) AS latest
+      FROM report WHERE appointment_datetime IS NOT NULL AND patient_name IS NOT NULL)
+CROSS JOIN (SELECT max(received_at) AS as_of FROM appointment_feed)
+WHERE latest = 1 AND follow_up AND as_of - appointment_datetime > INTERVAL 30 DAY"""
+)

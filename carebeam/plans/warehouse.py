@@ -5,9 +5,9 @@ checked as Spark jobs before anything is written: if a key is null or
 repeated, or a fact points at a missing parent, the job fails and the target
 tables stay as they were. Then parents are written before the fact table,
 each by full refresh: the rows go to a new version folder and the catalog
-table is pointed at it. Three tables cannot be replaced in one transaction;
-a failure between the writes leaves earlier tables new and later ones old,
-and a rerun repairs that.
+table is pointed at it. Three catalog tables cannot be replaced in one
+transaction; a failure between the writes leaves earlier tables new and later
+ones old, and a rerun repairs that. ``releases.py`` publishes all three at once.
 """
 
 from __future__ import annotations
@@ -122,6 +122,13 @@ class PublishCheckFailed(RuntimeError):
     pass
 
 
+def require_sound_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise if a primary key is null or repeated, or a fact has no parent row."""
+    problems = key_checks(tables).limit(5).collect() + orphan_checks(tables).limit(5).collect()
+    if problems:
+        raise PublishCheckFailed(f"warehouse not written; constraint violations: {problems}")
+
+
 def publish(published: Published, root: str, database: str | None = None) -> dict[str, DataFrame]:
     """Check keys, then replace the three warehouse tables, parents first.
 
@@ -132,9 +139,7 @@ def publish(published: Published, root: str, database: str | None = None) -> dic
     spark = published.appointments.sparkSession
     database = database or database_name(spark)
     tables = {"patients": published.patients, "doctors": published.doctors, "appointments": published.appointments}
-    problems = key_checks(tables).limit(5).collect() + orphan_checks(tables).limit(5).collect()
-    if problems:
-        raise PublishCheckFailed(f"warehouse not written; constraint violations: {problems}")
+    require_sound_keys(tables)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/warehouse'")
     for table in ("patients", "doctors", "appointments"):
         columns = WAREHOUSE_TABLES[table]

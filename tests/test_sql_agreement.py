@@ -57,6 +57,7 @@ CASES = [
     ("doctor_double_bookings", visits.doctor_double_bookings, visits.DOCTOR_DOUBLE_BOOKINGS_SQL),
     ("top_reasons_by_specialty", visits.top_reasons_by_specialty, visits.TOP_REASONS_BY_SPECIALTY_SQL),
     ("busiest_doctor_per_specialty", visits.busiest_doctor_per_specialty, visits.BUSIEST_DOCTOR_PER_SPECIALTY_SQL),
+    ("overdue_follow_ups", visits.overdue_follow_ups, visits.OVERDUE_FOLLOW_UPS_SQL),
     ("age_band_by_specialty", visits.age_band_by_specialty, visits.AGE_BAND_BY_SPECIALTY_SQL),
 ]
 
