@@ -9,7 +9,7 @@ blocks, and Viterbi decoding gives the likeliest labelling of the whole page.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import exp, inf, log1p
@@ -42,6 +42,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, frozenset[str], float]] = []
         self.open: list[tuple[str, frozenset[str]]] = []
+        self.open_names: Counter[str] = Counter()
         self.around: frozenset[str] = frozenset()
         self.text: list[str] = []
         self.linked = self.links = self.hidden = 0
@@ -70,11 +71,14 @@ class BlockParser(HTMLParser):
             if value and name in ("class", "id", "role"):
                 found.update(f"name:{n}" for n in _NAMES.findall(value.lower()))
         self.open.append((tag, self.around))
-        self.around = self.around | found
+        self.open_names[tag] += 1
+        if not found <= self.around:
+            self.around = self.around | found
         self.hidden += tag in UNSEEN
 
     def close_top(self) -> None:
         tag, self.around = self.open.pop()
+        self.open_names[tag] -= 1
         self.hidden -= tag in UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -82,7 +86,7 @@ class BlockParser(HTMLParser):
             self.links -= tag == "a" and self.links > 0
             return
         self.end_block()
-        if any(name == tag for name, _ in self.open):
+        if self.open_names[tag]:
             while self.open[-1][0] != tag:
                 self.close_top()
             self.close_top()

@@ -1,3 +1,5 @@
+import time
+
 from carebeam.llm.labelled_pages import labelled_pages
 from carebeam.llm.page_text import extract_main_text, main_text, page_blocks, train_extractor
 
@@ -35,3 +37,10 @@ def test_odd_pages(spark):
     rows = sorted(map(tuple, found.collect()))
     assert rows[:2] == [(1, ""), (2, "")] and rows[3] == rows[4]
     assert extract_main_text(pages.limit(0), field).count() == 0
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    # Many open elements and as many end tags of elements that were never opened.
+    started = time.process_time()
+    assert page_blocks("<div>" * 50_000 + "</section>" * 50_000 + "end")[-1][0] == "end"
+    assert time.process_time() - started < 10
