@@ -7,7 +7,7 @@ of each visit — by (received_at, batch_file, line_no) — is kept.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +37,12 @@ def clean_records(
     bronze: DataFrame,
     corrections: Mapping[str, str] | None = None,
     year_first: str = "ymd",
+    passed: Sequence[str] = (),
 ) -> DataFrame:
     """Typed silver columns for every bronze row (no rows removed).
 
     A narrow projection: it fuses with the scan and runs in generated code.
+    Columns named in ``passed`` follow unchanged.
     """
     parsed = with_parsed_dates(
         bronze,
@@ -61,7 +63,7 @@ def clean_records(
         cols[silver_name] = clean_text(F.col(SILVER_TEXT_SOURCES[silver_name]))
     cols["follow_up"] = standardize_follow_up(F.col("follow_up"))
     cols["ingestion_date"] = F.col("ingestion_date")
-    return parsed.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
+    return parsed.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields], *passed)
 
 
 def drop_repeated_visits(cleaned: DataFrame) -> DataFrame:

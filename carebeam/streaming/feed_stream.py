@@ -8,25 +8,31 @@ committed batch.
   files) are dropped against keys kept in the state store, and the file sink
   commits each micro-batch exactly once.
 * ``start_silver_stream``: rows are cleaned as in the batch silver layer,
-  then aggregated by visit key in the state store, which keeps the first
-  kept row of every visit for ever (repeats can arrive years later) and is
-  partitioned by key across executors; within a micro-batch the first row in
-  source order wins. Only visits first seen in a micro-batch are appended.
+  then aggregated by visit key in the state store, which keeps for ever
+  (repeats can arrive years later) where the first row of every visit stands,
+  not the row itself; within a micro-batch the first row in source order wins.
+  Rows of visits first seen in a micro-batch are read from its files again and
+  appended.
 * ``start_workload_stream``: a streaming count per (doctor, day) over the
   silver output, without a watermark so late rows still count; the complete
   result replaces the result table after every micro-batch.
+
+Seen keys outgrow an executor's memory, so a session that names no state store
+gets the RocksDB one, which keeps them on disk.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carebeam.plans.bronze import to_bronze
+from carebeam.plans.bronze import normalize_null_tokens, to_bronze
 from carebeam.plans.silver import clean_records
 from carebeam.schemas import BRONZE_SCHEMA, FEED_SCHEMA, SILVER_SCHEMA, SOURCE_ORDER, VISIT_KEY
 from carebeam.operators.store import VERSION_PREFIX, is_complete, move_folder, read_layer
@@ -35,6 +41,16 @@ from carebeam.session import run_timestamp
 BATCH_COLUMN = "micro_batch"
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose the RocksDB state store unless the session names one."""
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+
+
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
@@ -57,6 +73,7 @@ def start_bronze_stream(
     replayed batch is never appended twice and readers see only committed
     files.
     """
+    keep_state_on_disk(spark)
     arrivals = read_landing(spark, landing, files_per_batch)
     bronze = to_bronze(arrivals, run_timestamp()).withColumn("ingestion_date", F.localtimestamp())
     once = bronze.dropDuplicates(["batch_file", "line_no"])
@@ -85,7 +102,21 @@ def write_batch_once(df: DataFrame, folder: str) -> None:
         move_folder(df.sparkSession, attempt, folder)
 
 
-ARRIVAL = "__arrival"
+ARRIVAL, LANDED, ROW = "__arrival", "__landed", "__row"
+
+
+def cleaned_rows(landed: DataFrame) -> DataFrame:
+    """Silver columns of every landed row, its file and its place in that file."""
+    placed = landed.withColumns({LANDED: F.col("_metadata.file_path"), ROW: F.col("_metadata.row_index")})
+    bronze = normalize_null_tokens(placed).withColumn("ingestion_date", F.localtimestamp())
+    return clean_records(bronze, passed=[LANDED, ROW])
+
+
+def landed_rows(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Cleaned rows of the given landed files."""
+    # The source gives encoded addresses; a reader takes plain names, as patterns unless escaped.
+    names = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(file)) for file in files]
+    return cleaned_rows(spark.read.schema(FEED_SCHEMA).parquet(*names))
 
 
 def start_silver_stream(
@@ -98,28 +129,31 @@ def start_silver_stream(
 ) -> StreamingQuery:
     """Append cleaned rows whose visit was never kept before to the silver table.
 
-    A streaming aggregation per visit key keeps, in the state store, the
-    earliest row by (arrival, received_at, batch_file, line_no) and the latest
-    arrival time; arrival is the micro-batch's timestamp, which a replayed
-    batch reuses. In update mode each micro-batch emits the keys it touched;
-    a key whose kept row arrived in this very batch is new and is appended,
-    any other key only saw a repeat and adds nothing. Each batch has
-    its own folder, written once, so a replay lands each row once.
+    A streaming aggregation per visit key keeps, in the state store, where the
+    earliest row by (arrival, received_at, batch_file, line_no) stands and the
+    latest arrival time; arrival is the micro-batch's timestamp, which a
+    replayed batch reuses. In update mode each micro-batch emits the keys it
+    touched; a key whose first row arrived in this very batch is new, any other
+    key only saw a repeat and adds nothing. The rows of new keys are read from
+    the micro-batch's files. Each batch has its own folder, written once, so a
+    replay lands each row once.
     """
-    arrivals = read_landing(spark, landing, files_per_batch)
-    cleaned = clean_records(to_bronze(arrivals, run_timestamp())).withColumns(
-        {"ingestion_date": F.localtimestamp(), ARRIVAL: F.current_timestamp()}
-    )
-    rest = [f.name for f in SILVER_SCHEMA.fields if f.name not in VISIT_KEY and f.name not in SOURCE_ORDER]
+    keep_state_on_disk(spark)
+    cleaned = cleaned_rows(read_landing(spark, landing, files_per_batch)).withColumn(ARRIVAL, F.current_timestamp())
     kept = cleaned.groupBy(*VISIT_KEY).agg(
-        F.min(F.struct(ARRIVAL, *SOURCE_ORDER, *rest)).alias("first"),
+        F.min(F.struct(ARRIVAL, *SOURCE_ORDER, LANDED, ROW)).alias("first"),
         F.max(ARRIVAL).alias("latest"),
     )
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col(f"first.{ARRIVAL}") == F.col("latest"))
-        cols = [F.col(k) if k in VISIT_KEY else F.col(f"first.{k}").alias(k) for k in (f.name for f in SILVER_SCHEMA.fields)]
-        write_batch_once(new.select(*cols), f"{silver_path}/{BATCH_COLUMN}={batch_id}")
+        session = batch.sparkSession
+        new = batch.where(F.col(f"first.{ARRIVAL}") == F.col("latest")).select(f"first.{LANDED}", f"first.{ROW}").persist()
+        # At most the files of one micro-batch.
+        files = [r[0] for r in new.select(LANDED).distinct().collect()]
+        if files:
+            rows = landed_rows(session, files).join(new, [LANDED, ROW], "left_semi")
+            write_batch_once(rows.drop(LANDED, ROW), f"{silver_path}/{BATCH_COLUMN}={batch_id}")
+        new.unpersist()
 
     writer = kept.writeStream.outputMode("update").foreachBatch(append_new).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
