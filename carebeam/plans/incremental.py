@@ -10,10 +10,12 @@ State under ``root``:
   before the ledger write leaves an uncommitted folder that is never read,
   and the next run loads those files again under a new chunk id.
 
-Each step takes the next files in arrival order, drops copies of a line,
-keeps the first row of each visit in source order, and drops visits that an
-earlier step already kept (null-safe anti-join on the visit key), so loaded
-rows are never replaced and the stored silver equals a full reload.
+A run cleans all new files at once: it keeps the first row of each visit in
+source order and drops visits that an earlier run kept (null-safe anti-join on
+the visit key). Since steps follow the order of arrival, this gives each step
+the rows it would find by itself, with one pass over the feed and the loaded
+visits for all of them. Loaded rows are never replaced, and the stored silver
+equals a full reload.
 """
 
 from __future__ import annotations
@@ -24,10 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carebeam.operators.dedup import null_safe_condition
+from carebeam.operators.numbering import dense_number
+from carebeam.operators.store import materialize
 from carebeam.plans.bronze import to_bronze
-from carebeam.plans.silver import clean_records, drop_repeated_visits
+from carebeam.plans.silver import to_silver
 from carebeam.schemas import SILVER_SCHEMA, SOURCE_ORDER, VISIT_KEY
-from carebeam.session import run_timestamp
+from carebeam.session import run_timestamp, scratch_path
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -77,24 +82,20 @@ def pending_files(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger.select("batch_file"), "batch_file", "left_anti")
 
 
-def load_step(feed: DataFrame, root: str, files: list[str]) -> None:
-    """Load the given files as one committed step."""
-    spark = feed.sparkSession
+def new_rows(feed: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Silver rows of ``files`` whose visit is not in ``loaded``, with the step of their file."""
+    rows = feed.join(files.select("batch_file"), "batch_file", "left_semi")
+    candidates = to_silver(to_bronze(rows))
+    known = loaded.select(*VISIT_KEY)
+    same = null_safe_condition(candidates, known, VISIT_KEY)
+    return candidates.join(known, same, "left_anti").join(files.select("batch_file", "step"), "batch_file")
+
+
+def load_step(rows: DataFrame, files: DataFrame, root: str) -> None:
+    """Add the new rows of the given files as one committed step."""
+    spark = rows.sparkSession
     chunk = uuid.uuid4().hex
-    ts = run_timestamp()
-    step_files = spark.createDataFrame([(f,) for f in files], "batch_file string")
-    rows = feed.join(F.broadcast(step_files), "batch_file").dropDuplicates(["batch_file", "line_no"])
-    candidates = drop_repeated_visits(clean_records(to_bronze(rows, ts)))
-
-    loaded = read_loaded_silver(spark, root)
-    known = loaded.select(*VISIT_KEY).alias("k")
-    c = candidates.alias("c")
-    cond = None
-    for key in VISIT_KEY:
-        term = F.col(f"c.{key}").eqNullSafe(F.col(f"k.{key}"))
-        cond = term if cond is None else cond & term
-    fresh = c.join(known, cond, "left_anti")
-    fresh.select(*[f.name for f in SILVER_SCHEMA.fields]).write.mode("errorifexists").parquet(f"{root}/silver/chunk={chunk}")
+    rows.select(*SILVER_SCHEMA.names).write.mode("errorifexists").parquet(f"{root}/silver/chunk={chunk}")
 
     doctors = _committed(spark, root, "doctors", DOCTOR_SCHEMA)
     stored_fresh = spark.read.schema(SILVER_SCHEMA).parquet(f"{root}/silver/chunk={chunk}")
@@ -110,25 +111,24 @@ def load_step(feed: DataFrame, root: str, files: list[str]) -> None:
     )
     numbered.write.mode("errorifexists").parquet(f"{root}/doctors/chunk={chunk}")
 
-    entries = (
-        feed.join(F.broadcast(step_files), "batch_file")
-        .groupBy("batch_file")
-        .agg(F.min("received_at").alias("received_at"))
-        .withColumn("loaded_at", F.lit(ts).cast("timestamp_ntz"))
-    )
+    entries = files.select("batch_file", "received_at", F.lit(run_timestamp()).cast("timestamp_ntz").alias("loaded_at"))
     entries.write.mode("errorifexists").parquet(f"{root}/ledger/chunk={chunk}")
 
 
 def load_new_files(feed: DataFrame, root: str, files_per_step: int = FILES_PER_STEP) -> DataFrame:
     """Load pending files in arrival order, ``files_per_step`` at a time; returns the stored silver.
 
-    A run that stopped between steps is resumed by the next call. The list of pending files has one row per delivered file, small enough
-    to bring to the driver to cut into steps.
+    A run that stopped between steps is resumed by the next call.
     """
     spark = feed.sparkSession
-    pending = pending_files(feed, read_ledger(spark, root)).orderBy("received_at", "batch_file")
-    names = [r.batch_file for r in pending.select("batch_file").collect()]
-    steps = [names[i : i + files_per_step] for i in range(0, len(names), files_per_step)]
-    for files in steps:
-        load_step(feed, root, files)
+    placed = dense_number(pending_files(feed, read_ledger(spark, root)), ["received_at", "batch_file"], "place")
+    files = materialize(placed.withColumn("step", F.ceil(F.col("place") / files_per_step).cast("int")), "new-files")
+    steps = files.agg(F.max("step")).first()[0] or 0
+    if steps:
+        path = scratch_path(spark, "new-rows")
+        rows = new_rows(feed, files, read_loaded_silver(spark, root)).hint("rebalance", "step")
+        rows.write.mode("errorifexists").partitionBy("step").parquet(path)
+        stored = spark.read.schema(T.StructType([*SILVER_SCHEMA.fields, T.StructField("step", T.IntegerType())])).parquet(path)
+    for step in range(1, steps + 1):
+        load_step(stored.where(F.col("step") == step), files.where(F.col("step") == step), root)
     return read_loaded_silver(spark, root)
