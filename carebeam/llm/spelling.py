@@ -12,6 +12,10 @@ and after that place. A long word thus costs a few numbers per letter and
 symbol, not a copy of itself for each of them. Most of these forms do not exist;
 a map of fixed size tells tasks which to leave out before the join. Equal hashes of different forms
 only add words to compare.
+
+Spark takes the looked-up forms for no larger than the words they come from, though
+they are many times as many. Joins here are therefore asked to sort and merge: no
+side that grows with the vocabulary is gathered in one process.
 """
 
 from __future__ import annotations
@@ -155,7 +159,7 @@ def near_words(words: DataFrame) -> DataFrame:
     known = key_map(vocabulary)
     looked_up = counted.mapInArrow(around, "id long, key long")
     near = vocabulary.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = looked_up.join(near, "key").join(vocabulary.select("id", "word"), "id")
+    pairs = looked_up.join(near.hint("merge"), "key").join(vocabulary.select("id", "word").hint("merge"), "id")
     # Hashes may coincide, so a pair may be found twice.
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n").distinct()
 
@@ -169,7 +173,7 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = materialize(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = materialize(reached.join(onward, "root", "left"), "spelling-roots")
+        moved = materialize(reached.join(onward.hint("merge"), "root", "left"), "spelling-roots")
         reached = moved.select("word", F.coalesce("next", "root").alias("root"))
         if moved.where("next IS NOT NULL").isEmpty():
             return reached
@@ -195,7 +199,7 @@ def spelling_variants(
     nearest = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best")
     )
-    joined = words.join(nearest, "word", "left")
+    joined = words.join(nearest.hint("merge"), "word", "left")
     usual = -F.col("best.n") >= dominance * F.col("n")
     formed = materialize(
         joined.select(
@@ -208,6 +212,6 @@ def spelling_variants(
         "spelling-forms",
     )
     ends = roots(formed.where("form IS NOT NULL"))
-    return formed.join(ends, "word", "left").select(
+    return formed.join(ends.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from carebeam.llm.spelling import SYMBOLS, form_keys, neighbour_keys, spelling_variants
+from carebeam.llm.spelling import SYMBOLS, form_keys, near_words, neighbour_keys, spelling_variants
 
 
 def edits(word, letters):
@@ -78,3 +78,12 @@ def test_chains_lead_to_their_last_word(spark):
     found = {r.word: r for r in spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
     assert all(found[word].root == chain[-1] for word in chain)
     assert [found[word].form for word in chain] == [*chain[1:], None]
+
+
+def test_no_side_of_a_join_is_gathered_in_one_process(spark, capsys):
+    words = spark.createDataFrame([("letter", 9), ("leter", 3), ("lettr", 3)], "word string, n long")
+    docs = spark.createDataFrame([("letter " * 9 + "leter " * 3,)], "text string")
+    for found in (near_words(words), spelling_variants(docs)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
