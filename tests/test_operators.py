@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from carebeam.functions.keys import patient_key
 from carebeam.functions.rates import rounded_percentage
-from carebeam.operators.dedup import dropped_rows, keep_first
+from carebeam.operators.dedup import dropped_rows, first_in_share, keep_first, keep_first_stored
 from carebeam.operators.numbering import dense_number, first_seen_number
 
 
@@ -99,3 +99,20 @@ def test_with_previous_matches_brute_force_with_hot_group(spark):
         ts = sorted({t for gg, t in rows if gg == g})
         for i, t in enumerate(ts):
             assert nxt[(g, t)] == (ts[i + 1] if i + 1 < len(ts) else None)
+
+
+def test_first_rows_are_the_same_however_they_are_found(spark):
+    rows = [(None if i % 3 else f"k{i % 50}", None if i % 5 else i % 4, i * 7919 % 3001, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k1 string, k2 int, seq int, payload int").repartition(7)
+    expected = sorted(map(str, keep_first(df, ["k1", "k2"], ["seq"]).collect()))
+    assert sorted(map(str, keep_first_stored(df, ["k1", "k2"], ["seq"]).collect())) == expected
+
+
+def test_rows_are_moved_before_they_are_sorted(spark, capsys):
+    df = spark.createDataFrame([("a", 1, "x")], "batch_file string, line_no long, note string")
+    for found in (first_in_share(df, ["batch_file"], ["line_no"]),):
+        found.explain()
+        plan = capsys.readouterr().out
+        # Plans show what is done first last.
+        assert plan.count("Exchange") == 1 and "Sort" in plan
+        assert "Sort" not in plan[plan.index("Exchange") :]
