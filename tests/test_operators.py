@@ -6,6 +6,7 @@ from carebeam.functions.keys import patient_key
 from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.dedup import dropped_rows, first_in_share, keep_first, keep_first_stored
 from carebeam.operators.numbering import dense_number, first_seen_number
+from carebeam.plans.bronze import single_records
 
 
 def test_keep_first_treats_nulls_as_equal(spark):
@@ -110,7 +111,7 @@ def test_first_rows_are_the_same_however_they_are_found(spark):
 
 def test_rows_are_moved_before_they_are_sorted(spark, capsys):
     df = spark.createDataFrame([("a", 1, "x")], "batch_file string, line_no long, note string")
-    for found in (first_in_share(df, ["batch_file"], ["line_no"]),):
+    for found in (first_in_share(df, ["batch_file"], ["line_no"]), single_records(df)):
         found.explain()
         plan = capsys.readouterr().out
         # Plans show what is done first last.
