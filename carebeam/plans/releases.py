@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.operators.checks import union_all
-from carebeam.operators.store import finished_parts
+from carebeam.operators.store import COMPRESSION, finished_parts
 from carebeam.plans.warehouse import Published, require_sound_keys
 from carebeam.schemas import WAREHOUSE_TABLES
 
@@ -75,7 +75,7 @@ def publish_release(published: Published, root: str) -> Release:
     part = f"release={earlier.number + 1 if earlier else 1:010d}-{uuid.uuid4().hex}"
     for name, columns in WAREHOUSE_TABLES.items():
         rows = getattr(published, name).select(*[c for c, _, _ in columns])
-        rows.write.mode("errorifexists").parquet(f"{root}/{name}/{part}")
+        rows.write.mode("errorifexists").parquet(f"{root}/{name}/{part}", compression=COMPRESSION)
     release = _read(spark, root, part)
     require_sound_keys(release.tables)
     release.row_counts().coalesce(1).write.mode("errorifexists").parquet(f"{root}/ledger/{part}")

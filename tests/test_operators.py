@@ -6,6 +6,7 @@ from carebeam.functions.keys import patient_key
 from carebeam.functions.rates import rounded_percentage
 from carebeam.operators.dedup import dropped_rows, first_in_share, keep_first, keep_first_stored
 from carebeam.operators.numbering import dense_number, first_seen_number
+from carebeam.operators.store import materialize
 from carebeam.plans.bronze import single_records
 
 
@@ -117,3 +118,8 @@ def test_rows_are_moved_before_they_are_sorted(spark, capsys):
         # Plans show what is done first last.
         assert plan.count("Exchange") == 1 and "Sort" in plan
         assert "Sort" not in plan[plan.index("Exchange") :]
+
+
+def test_stored_tables_are_compressed_well(spark):
+    stored = materialize(spark.range(5), "numbers")
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
