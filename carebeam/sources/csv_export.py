@@ -19,6 +19,9 @@ SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MICRO_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 MICRO_COLUMNS = ("received_at", "ingestion_date")
 
+# Fields may hold line breaks, so each file is read by one task.
+ROWS_PER_FILE = 250_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -51,14 +54,15 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> str:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write a new version of the CSV export under ``path``; returns the version folder.
 
-    Each part file starts with one header line. The latest finished version
+    Each part file starts with one header line and has at most ``rows_per_file``
+    rows, however many a task writes. The latest finished version
     replaces earlier ones for readers (see ``operators.store``).
     """
     version = new_version(path)
-    as_text(df).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(version)
+    as_text(df).write.mode("errorifexists").options(**_CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(version)
     return version
 
 

@@ -21,3 +21,9 @@ def test_csv_export_round_trips_exactly(spark, tmp_path):
     assert texts["2"].received_at == "2021-01-01 08:00:00.123456"
     assert texts["2"].follow_up == "True" and texts["3"].follow_up == "False"
     assert texts["3"].date_of_birth == "1990-01-02 00:00:00"
+
+
+def test_files_stay_small_however_many_rows_a_task_writes(spark, tmp_path):
+    version = write_csv(spark.range(0, 25, 1, 1), str(tmp_path / "export"), rows_per_file=10)
+    assert len(read_csv_text(spark, version, ["id"]).inputFiles()) == 3
+    assert read_csv_text(spark, version, ["id"]).count() == 25
