@@ -14,8 +14,9 @@ so that a stray quote spoils one line and not the rest of the file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,43 +25,45 @@ from carebeam.operators.store import materialize
 from carebeam.sources.text_lines import classify, drop_carriage_return, malformed, records, split_lines, split_outside_quotes, unquote
 
 RANGE = ("source_file", "range_start")
+PIECE_COLUMNS = "source_file string, start_line long, first_line long, text string, at_edge boolean"
+PIECE = pa.schema(
+    [("source_file", pa.string()), ("start_line", pa.int64()), ("first_line", pa.int64()), ("text", pa.string()), ("at_edge", pa.bool_())]
+)
 
 
 def _ranged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the byte range they were read in, their number in it and the quotes up to their end."""
+    """Lines with the byte range they were read in and their quotes; a task reads the lines of a range in order."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("range_start"),
-        F.monotonically_increasing_id().alias("at"),
         F.col("value").alias("line"),
     )
     quotes = F.char_length("line") - F.char_length(F.replace("line", F.lit('"'), F.lit("")))
-    inside = Window.partitionBy(*RANGE).orderBy("at")
-    return lines.withColumn("quotes", quotes).withColumns(
-        {"place": F.row_number().over(inside), "quotes_through": F.sum("quotes").over(inside)}
-    )
+    return lines.withColumn("quotes", quotes)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their number in the file and whether a record starts on them."""
-    lines = _ranged_lines(spark, path)
+def _range_starts(lines: DataFrame) -> DataFrame:
+    """One row per byte range: the lines and quotes that stand before it in its file."""
     ranges = materialize(
         lines.groupBy(*RANGE).agg(F.count(F.lit(1)).alias("lines"), F.sum("quotes").alias("quotes")), "csv-ranges"
     )
     before = Window.partitionBy("source_file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
     earlier = lambda column: F.coalesce(F.sum(column).over(before), F.lit(0)).alias(f"{column}_before")
-    placed = lines.join(ranges.select(*RANGE, earlier("lines"), earlier("quotes")), list(RANGE))
-    return placed.select(
-        *RANGE,
-        (F.col("lines_before") + F.col("place")).alias("line_no"),
-        "line",
-        ((F.col("quotes_before") + F.col("quotes_through") - F.col("quotes")) % 2 == 0).alias("starts"),
-    )
+    return ranges.select(*RANGE, earlier("lines"), earlier("quotes"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their number in the file."""
+    lines = _ranged_lines(spark, path)
+    inside = Window.partitionBy(*RANGE).orderBy("at")
+    counted = lines.withColumn("at", F.monotonically_increasing_id()).withColumn("place", F.row_number().over(inside))
+    placed = counted.join(_range_starts(lines), list(RANGE))
+    return placed.select("source_file", (F.col("lines_before") + F.col("place")).alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(source_file, line_no, line) for every physical line of the files under ``path``."""
-    return _numbered_lines(spark, path).select("source_file", "line_no", "line")
+    return _numbered_lines(spark, path)
 
 
 def read_csv_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -74,28 +77,59 @@ def _joined(parts: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(parts), lambda part: part["text"]), "\n")
 
 
+def record_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Lines put together to records as far as their byte range reaches, in the tasks that read them.
+
+    Only the table with one row per range travels to them.
+
+    The piece before a range's first record has no ``start_line``. It and the
+    range's last piece are ``at_edge``: other ranges may hold more of them.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, line_no, quotes = None, 0, 0
+        start, first, texts = None, 0, []
+        done = []
+
+        def close(at_edge: bool) -> None:
+            if texts:
+                done.append((place[0], start, first, "\n".join(texts), at_edge or start is None))
+
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name in (*RANGE, "lines_before", "quotes_before", "quotes", "line")]
+            for source_file, range_start, lines_before, quotes_before, in_line, line in zip(*columns):
+                if (source_file, range_start) != place:
+                    close(at_edge=True)
+                    place, line_no, quotes = (source_file, range_start), lines_before, quotes_before
+                    start, first, texts = None, lines_before + 1, []
+                line_no += 1
+                if quotes % 2 == 0:
+                    close(at_edge=False)
+                    start, first, texts = line_no, line_no, []
+                texts.append(line)
+                quotes += in_line
+            yield pa.RecordBatch.from_pylist([dict(zip(PIECE.names, piece)) for piece in done], schema=PIECE)
+            done.clear()
+        close(at_edge=True)
+        yield pa.RecordBatch.from_pylist([dict(zip(PIECE.names, piece)) for piece in done], schema=PIECE)
+
+    lines = _ranged_lines(spark, path)
+    placed = lines.join(F.broadcast(_range_starts(lines)), list(RANGE))
+    return placed.mapInArrow(pieces, PIECE_COLUMNS)
+
+
 def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
     """(source_file, start_line, text) for every record, line feeds inside quotes included."""
-    inside = Window.partitionBy(*RANGE).orderBy("line_no")
-    started = F.last(F.when(F.col("starts"), F.col("line_no")), ignorenulls=True).over(inside)
-    pieces = (
-        _numbered_lines(spark, path)
-        .withColumn("start_line", started)
-        .groupBy(*RANGE, "start_line")
-        .agg(F.min("line_no").alias("first_line"), _joined(F.collect_list(F.struct("line_no", F.col("line").alias("text")))).alias("text"))
-        .withColumn("last_start", F.max("start_line").over(Window.partitionBy(*RANGE)))
-    )
-    pieces = materialize(pieces, "csv-records")
+    pieces = materialize(record_pieces(spark, path), "csv-records")
     # What is left open at a range's end, and what the next ranges add to it.
-    at_edge = F.col("start_line").isNull() | (F.col("start_line") == F.col("last_start"))
     so_far = Window.partitionBy("source_file").orderBy("first_line")
     edges = (
-        pieces.where(at_edge)
+        pieces.where("at_edge")
         .withColumn("start_line", F.last("start_line", ignorenulls=True).over(so_far))
         .groupBy("source_file", "start_line")
         .agg(_joined(F.collect_list(F.struct("first_line", "text"))).alias("text"))
     )
-    return pieces.where(~at_edge).select("source_file", "start_line", "text").unionByName(edges)
+    return pieces.where("NOT at_edge").select("source_file", "start_line", "text").unionByName(edges)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], header: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,8 @@
 import random
+import re
 
 from carebeam.schemas import CSV_HEADER
-from carebeam.sources.csv_files import read_csv, read_csv_records, read_lines
+from carebeam.sources.csv_files import read_csv, read_csv_records, read_lines, record_pieces
 
 
 def test_delivered_files_keep_line_numbers_and_parse(spark, tmp_path):
@@ -55,3 +56,11 @@ def test_large_files_are_read_in_pieces_with_their_line_breaks(spark, tmp_path):
             assert [(r.start_line, r.text, r.field_count) for r in surplus.collect()] == [(starts[-1], '1,2,3,"4\n5"', 4)] * 2
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_are_put_together_without_being_moved(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"x\ny"\n2,z\n')
+    pieces = record_pieces(spark, str(tmp_path))
+    assert "hashpartitioning(source_file, range_start" not in re.sub(r"#\d+", "", pieces._jdf.queryExecution().executedPlan().toString())
+    found = pieces.select("start_line", "text").orderBy("start_line").collect()
+    assert [tuple(r) for r in found] == [(1, "a,b"), (2, '1,"x\ny"'), (4, "2,z")]
