@@ -1,17 +1,19 @@
 """Mining word sequences that belong together.
 
-Counts are kept as stripes: a prefix of words keys the words that follow it,
-each with its count. Tasks fill stripes for the texts they read, and equal
-stripes are added up element by element. Stripes of very frequent words travel in
-parts by follower, so that none is one task's work. The stripe of the
-empty prefix counts single words and its total is the number of all words.
-Everything else comes from the same table: counts of longer phrases, of their
-parts, and the largest count among a phrase's extensions.
-
-A phrase is at most as frequent as its parts, so stripes grow word by word: a
+Tasks count the phrases of the texts they read and send the counts on in blocks,
+dealt by the phrase, where equal phrases are added up. A phrase held by many
+texts adds one count per task, so none is one task's work. Everything else comes
+from the same table: counts of a phrase's parts, and the largest count among its
+extensions.
+
+A phrase is at most as frequent as its parts, so phrases grow word by word: a
 sequence is counted only where both its parts without the last and without the
-first word are frequent, which tasks look up in a map of fixed size. Once pairs
-are counted, only stretches of frequent pairs are read on.
+first word are frequent, which tasks look up in a map of fixed size.
+
+Most pairs of frequent words are rare, and there are almost as many of them as
+there are words. They are first counted by hash alone, packed into arrays. Only
+stretches of texts in which every pair may be frequent are read on, and all
+phrases are counted there by their words.
 """
 
 from __future__ import annotations
@@ -44,16 +46,15 @@ PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 # Stands for a piece's end among the words; no word holds this character.
 END = b"."
 
-# Cells a task holds before it hands them on.
-HELD_CELLS = 500_000
-# A word with more than this share of all words is very frequent; there are fewer than 1,000 of them.
-FREQUENT_SHARE = 0.001
-# Parts of the stripes of very frequent words, and of the stripe of the empty prefix.
-STRIPE_PARTS, ROOT_PARTS = 32, 1024
+# Phrases, and hashes of pairs, that a task holds before it hands their counts on.
+HELD_PHRASES, HELD_PAIRS = 500_000, 2_000_000
+# Parts of a language's phrases, and of all hashes of pairs, by which they are dealt out.
+PARTS_BITS = 10
+# Bits of a pair's hash that are kept besides those of its part.
+KEPT_BITS = 32
 
-STRIPES = pa.schema(
-    [("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("words", pa.string()), ("counts", pa.list_(pa.int64()))]
-)
+BLOCKS = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("phrases", pa.string()), ("counts", pa.list_(pa.int64()))])
+PAIRS = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 TEXTS = pa.schema([("lang", pa.string()), ("text", pa.string())])
 KEYS = pa.schema([("key", pa.int64())])
 
@@ -86,19 +87,64 @@ def frequent_runs(lang: str, words: list[bytes], length: int, known: Broadcast)
     return may_exist(known, phrase_keys(lang, words, length)) & (ends[length:] == ends[:-length])
 
 
+def frequent_pairs(texts: DataFrame, known: Broadcast, least: int) -> Broadcast:
+    """The map of all pairs of words with ``least`` occurrences or more in ``texts``.
+
+    ``known`` is the map of frequent words. Pairs are told apart by a part of
+    their hash, so a few rare ones may be in the map too.
+    """
+    shift = np.uint64(64 - PARTS_BITS - KEPT_BITS)
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held) >> shift, return_counts=True)
+        parts = (keys >> np.uint64(KEPT_BITS)).astype(np.int32)
+        keys, counts = keys.astype(np.uint32), counts.astype(np.uint32)
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)] if len(parts) else []
+        runs = list(zip(edges, edges[1:]))
+        return record_batch(
+            PAIRS, [parts[a] for a, _ in runs], [keys[a:b].tobytes() for a, b in runs], [counts[a:b].tobytes() for a, b in runs]
+        )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
+                hashes, language = key_hashes(piece_words(text)), key_hashes([lang.encode()])
+                frequent = may_exist(known, gram_hashes(hashes, 1) ^ language)
+                held.append((gram_hashes(hashes, 2) ^ language)[frequent[:-1] & frequent[1:]])
+                size += len(held[-1])
+                if size > HELD_PAIRS:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint32) for name in ("keys", "counts"))
+        order = np.argsort(keys)
+        keys = keys[order]
+        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        found = keys[firsts][np.add.reduceat(counts[order], firsts, dtype=np.int64) >= least].astype(np.uint64)
+        part = np.uint64(table.column("part")[0].as_py())
+        return pa.Table.from_batches([record_batch(KEYS, (((part << np.uint64(KEPT_BITS)) | found) << shift).view(np.int64))])
+
+    pairs = texts.mapInArrow(pack, "part int, keys binary, counts binary")
+    return key_map(pairs.groupBy("part").applyInArrow(add_up, "key long"))
+
+
 def stretches(texts: DataFrame, known: Broadcast) -> DataFrame:
-    """``texts`` cut down to stretches of three words or more in which every pair may be frequent."""
+    """``texts`` cut down to stretches of two words or more in which every pair may be frequent."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, left = [], []
             for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
                 words = piece_words(text)
-                if len(words) < 3:
+                if len(words) < 2:
                     continue
                 pairs = np.concatenate([[False], frequent_runs(lang, words, 2, known), [False]])
                 edges = np.flatnonzero(pairs[1:] != pairs[:-1]).tolist()
-                found = [b" ".join(words[a : b + 1]) for a, b in zip(edges[::2], edges[1::2]) if b - a > 1]
+                found = [b" ".join(words[a : b + 1]) for a, b in zip(edges[::2], edges[1::2])]
                 if found:
                     langs.append(lang)
                     left.append(b" . ".join(found))
@@ -107,32 +153,21 @@ def stretches(texts: DataFrame, known: Broadcast) -> DataFrame:
     return texts.mapInArrow(cut, "lang string, text string")
 
 
-def very_frequent(words: DataFrame, share: float = FREQUENT_SHARE) -> set[tuple[str, bytes]]:
-    """Language and text of the ``words`` that have more than ``share`` of all occurrences."""
-    total = words.agg(F.sum("n")).first()[0] or 0
-    return {(r.lang, r.word.encode()) for r in words.where(F.col("n") > share * total).select("lang", "word").collect()}
-
-
-def stripes(
-    texts: DataFrame, length: int, known: Broadcast | None = None, hot: set[tuple[str, bytes]] = frozenset()
-) -> DataFrame:
-    """Cells of the stripes whose prefix has ``length - 1`` words: ``lang``, ``prefix``, ``word``, ``n``.
+def phrase_counts(texts: DataFrame, length: int, known: Broadcast | None = None) -> DataFrame:
+    """How often phrases of ``length`` words occur: ``lang``, ``phrase``, ``n``.
 
-    Stripes whose first word is in ``hot`` are dealt out in parts.
+    Phrases of two words or more are counted where both their parts of one word
+    less are in the map ``known``.
     """
 
     def packed(lang: str, counted: Counter) -> pa.RecordBatch:
         held = defaultdict(lambda: ([], []))
         for phrase, n in counted.items():
-            prefix, _, word = phrase.rpartition(b" ")
-            parts = ROOT_PARTS if length == 1 else STRIPE_PARTS if (lang, prefix.partition(b" ")[0]) in hot else 1
-            words, counts = held[prefix, zlib.crc32(word) % parts]
-            words.append(word)
+            phrases, counts = held[zlib.crc32(phrase) >> (32 - PARTS_BITS)]
+            phrases.append(phrase)
             counts.append(n)
-        prefixes = pa.array([prefix for prefix, _ in held], pa.binary()).cast(pa.string())
-        followers = pa.array([b" ".join(words) for words, _ in held.values()], pa.binary()).cast(pa.string())
-        parts = [part for _, part in held]
-        return record_batch(STRIPES, [lang] * len(held), prefixes, parts, followers, [counts for _, counts in held.values()])
+        joined = pa.array([END.join(phrases) for phrases, _ in held.values()], pa.binary()).cast(pa.string())
+        return record_batch(BLOCKS, [lang] * len(held), list(held), joined, [counts for _, counts in held.values()])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: defaultdict[str, Counter] = defaultdict(Counter)
@@ -147,42 +182,40 @@ def stripes(
                     # Where both parts lie in one piece, so does the whole.
                     starts = np.flatnonzero(parts[:-1] & parts[1:]).tolist()
                     counted.update([b" ".join(words[i : i + length]) for i in starts])
-                if sum(map(len, counts.values())) > HELD_CELLS:
+                if sum(map(len, counts.values())) > HELD_PHRASES:
                     for held in counts.items():
                         yield packed(*held)
                     counts.clear()
         for held in counts.items():
             yield packed(*held)
 
-    whole = texts.mapInArrow(count, "lang string, prefix string, part int, words string, counts array<long>")
-    # Whole stripes are shuffled; their cells are added up where they arrive.
-    cells = whole.repartition("lang", "prefix", "part").select(
-        "lang", "prefix", "part", F.explode(F.arrays_zip(F.split("words", " ").alias("word"), "counts")).alias("cell")
+    blocks = texts.mapInArrow(count, "lang string, part int, phrases string, counts array<long>")
+    # Whole blocks are shuffled; their counts are added up where they arrive.
+    cells = blocks.repartition("lang", "part").select(
+        "lang", "part", F.explode(F.arrays_zip(F.split("phrases", "[.]").alias("phrase"), "counts")).alias("cell")
     )
-    added = cells.groupBy("lang", "prefix", "part", F.col("cell.word").alias("word")).agg(F.sum("cell.counts").alias("n"))
+    added = cells.groupBy("lang", "part", F.col("cell.phrase").alias("phrase")).agg(F.sum("cell.counts").alias("n"))
     return added.drop("part")
 
 
-def frequent_stripes(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words with ``least`` occurrences or more, and all words per language.
 
-    The first table has ``lang``, ``prefix``, ``word``, ``phrase``, ``length``
-    and ``n``; the second ``lang`` and ``total``.
+    The first table has ``lang``, ``phrase``, ``length`` and ``n``; the second
+    ``lang`` and ``total``.
     """
-    phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word").alias("phrase")
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    words = materialize(stripes(texts, 1), "stripes")
+    words = materialize(phrase_counts(texts, 1), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    hot = very_frequent(words)
     found, level = None, words
     for length in range(1, longest + 1):
         if length > 1:
             known = frequent_map(level, length - 1)
-            if length == 3:
-                texts = materialize(stretches(texts, known), "frequent-stretches")
-            level = stripes(texts, length, known, hot)
-        level = level.where(F.col("n") >= least).select("lang", "prefix", "word", phrase, F.lit(length).alias("length"), "n")
-        level = materialize(level, "stripes")
+            if length == 2:
+                texts = materialize(stretches(texts, frequent_pairs(texts, known, least)), "frequent-stretches")
+            level = phrase_counts(texts, length, known)
+        level = level.where(F.col("n") >= least).select("lang", "phrase", F.lit(length).alias("length"), "n")
+        level = materialize(level, "phrases")
         found = level if found is None else found.unionByName(level)
     return found, totals
 
@@ -229,8 +262,9 @@ def collocations(
     ``und``, repeated rows count again, and ties go by count and phrase. Other
     columns are ignored. An empty table gives an empty result.
     """
-    found, totals = frequent_stripes(docs, longest, least)
-    after = found.where("length > 2").groupBy("lang", F.col("prefix").alias("phrase")).agg(F.max("n").alias("longer"))
+    found, totals = frequent_phrases(docs, longest, least)
+    without_last = F.expr("substring_index(phrase, ' ', length - 1)")
+    after = found.where("length > 2").groupBy("lang", without_last.alias("phrase")).agg(F.max("n").alias("longer"))
     without_first = F.expr("substring_index(phrase, ' ', 1 - length)")
     before = found.where("length > 2").groupBy("lang", without_first.alias("phrase")).agg(F.max("n").alias("longer"))
     longer = after.unionByName(before).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from carebeam.llm.collocations import collocations
+from carebeam.llm.collocations import collocations, frequent_map, frequent_pairs, phrase_counts, stretches
 
 
 def plain_collocations(rows, longest, least, covered, best):
@@ -47,3 +47,15 @@ def test_agrees_with_counting_every_phrase(spark):
         found = collocations(docs, *options)
         assert sorted(map(tuple, found.collect())) == plain_collocations(rows, *options)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_rare_pairs_of_frequent_words_are_not_counted_by_their_words(spark):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(300)]
+    rows = [("en", " ".join([*rng.choices(words, k=100), ". red fox ."])) for _ in range(300)]
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    frequent = phrase_counts(texts, 1).where("n >= 20")
+    assert frequent.count() == 302
+    known = frequent_map(frequent, 1)
+    left = stretches(texts, frequent_pairs(texts, known, 20))
+    assert [tuple(r) for r in phrase_counts(left, 2, known).collect()] == [("en", "red fox", 300)]
