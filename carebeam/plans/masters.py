@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeam.operators.store import has_layer, read_layer, write_layer
-from carebeam.functions.keys import patient_key
 from carebeam.plans.gold import dim_doctors, published_patients
 from carebeam.plans.silver import silver_from_feed
 from carebeam.plans.warehouse import cut_text
@@ -96,8 +95,7 @@ def current_master(landed: DataFrame, name: str) -> tuple[DataFrame, str]:
 def patient_master_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge this run's published patients into the patient master and store the result."""
     silver = silver_from_feed(spark, folder)
-    keyed = silver.withColumn("patient_id", patient_key(F.col("patient_name"), F.col("date_of_birth")))
-    published = cut_text(published_patients(keyed), "patients")
+    published = cut_text(published_patients(silver), "patients")
     master, path = current_master(read_patient_master(spark, folder), "patient_master")
     return write_layer(merge_patients(master, published, run_timestamp()), path)
 

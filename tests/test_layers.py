@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from carebeam.plans.bronze import to_bronze
 from carebeam.plans.dashboard import age_bins, filter_visits, hour_matrix, weekday_hour
-from carebeam.plans.gold import build_gold, summary_stats
+from carebeam.plans.gold import build_gold, published_patients, summary_stats
 from carebeam.plans.masters import merge_doctors, merge_patients
 from carebeam.plans.silver import clean_records, to_silver
 from carebeam.plans.warehouse import PublishCheckFailed, Published, publish, to_published
@@ -41,6 +41,25 @@ def test_silver_keeps_first_visit_and_is_idempotent(spark):
     assert drop_repeated_visits(silver).count() == silver.count()
 
 
+def test_facts_are_numbered_without_attributes_they_do_not_need(spark):
+    files = build_gold(silver_of(spark)).facts.inputFiles()
+    stored = set(spark.read.parquet(*files).columns)
+    assert {"patient_name", "date_of_birth", "doctor_id", "notes"} <= stored
+    assert not {"patient_id", "doctor_name", "specialty", "gender"} & stored
+
+
+def test_patients_are_moved_before_they_are_compared(spark):
+    # Patients made up for the test; a missing name and the name "nan" have one key.
+    rows = [(None, "Male", 3), ("nan", "Female", 2), ("Ann", None, 5), ("Ann", "Female", 6)]
+    silver = spark.createDataFrame(rows, "patient_name string, gender string, line_no long").selectExpr(
+        "*", "timestamp_ntz'1980-01-02' AS date_of_birth", "timestamp_ntz'2021-01-01' AS received_at", "'a.csv' AS batch_file"
+    )
+    patients = published_patients(silver)
+    assert {(r.patient_name, r.gender) for r in patients.collect()} == {("nan", "Female"), ("Ann", None)}
+    sources = patients._jdf.queryExecution().sparkPlan().toString().split("RepartitionBy")[-1].split("Exchange")[-1]
+    assert "Sort" not in sources and "WindowGroupLimit" not in sources
+
+
 def test_gold_laws_and_summary(spark):
     silver = silver_of(spark)
     gold = build_gold(silver)
